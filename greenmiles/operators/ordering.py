@@ -1,10 +1,12 @@
 """Positions and running sums inside groups that may be very large.
 
 A window partitioned by a group key sends the whole group to one task; one
-employer can hold a fifth of all commuters. Here rows are range-partitioned
-on (group, order) so a large group spans many tasks; each task numbers its
-own slice, and per-slice totals (one row per task and group) give the
-offsets that are added back.
+employer can hold a fifth of all commuters. Here each group is cut into
+buckets by a column that is monotone in the sort order (the trip day for
+newest-first lists, the exact gram total for rankings). The window then
+runs per (group, bucket), and a small table of per-bucket totals gives each
+bucket its offset. Every step depends only on the data, so results do not
+change with partitioning, retries or lost executors.
 """
 
 from __future__ import annotations
@@ -14,43 +16,40 @@ from pyspark.sql import functions as F
 
 
 def running_sum_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
-                       weight: Column | None = None, out: str = "position",
-                       partitions: int | None = None) -> DataFrame:
+                       bucket: Column | None = None, weight: Column | None = None,
+                       out: str = "position") -> DataFrame:
     """Inclusive running sum of ``weight`` (1 when omitted) per group in a total order.
 
     With the default weight this is the 1-based position (``row_number``).
-    ``order_cols`` must make the order total within a group, so results do
-    not depend on partitioning or retries.
+    ``bucket`` must not decrease along ``order_cols`` within a group; without
+    it the whole group is one window partition, which suits bounded groups.
+    ``order_cols`` must make the order total within a group.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    ranged = (
-        df.withColumn("_w", w)
-        .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in part_cols], *order_cols)
-        .withColumn("_pid", F.spark_partition_id())
-    )
-    frame = Window.partitionBy("_pid", *part_cols).orderBy(*order_cols).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("_local", F.sum("_w").over(frame))
-    slices = ranged.groupBy("_pid", *part_cols).agg(F.sum("_w").alias("_n"))
-    before = Window.partitionBy(*part_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select(
-        F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_o_{c}") for c in part_cols],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-    )
-    cond = local["_pid"] == offsets["_opid"]
+    frame = Window.unboundedPreceding, Window.currentRow
+    if bucket is None:
+        win = Window.partitionBy(*part_cols).orderBy(*order_cols).rowsBetween(*frame)
+        return df.withColumn(out, F.sum(w).over(win).cast("bigint"))
+    b = df.withColumn("_b", bucket).withColumn("_w", w)
+    totals = b.groupBy(*part_cols, "_b").agg(F.sum("_w").alias("_n"))
+    before = Window.partitionBy(*part_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(c).alias(f"_o_{c}") for c in part_cols], F.col("_b").alias("_ob"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = b.withColumn("_local", F.sum("_w").over(
+        Window.partitionBy(*part_cols, "_b").orderBy(*order_cols).rowsBetween(*frame)))
+    cond = local["_b"].eqNullSafe(offsets["_ob"])
     for c in part_cols:
         cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
-    joined = local.join(offsets, cond, "inner")
-    return joined.withColumn(out, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
-        "_w", "_pid", "_local", "_opid", "_off", *[f"_o_{c}" for c in part_cols])
+    return local.join(offsets, cond, "inner").withColumn(
+        out, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
+        "_b", "_w", "_local", "_ob", "_off", *[f"_o_{c}" for c in part_cols])
 
 
 def position_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
-                    out: str = "position", partitions: int | None = None) -> DataFrame:
-    """1-based position per group in a total order, safe for very large groups."""
-    return running_sum_within(df, part_cols, order_cols, None, out, partitions)
+                    bucket: Column | None = None, out: str = "position") -> DataFrame:
+    """1-based position per group in a total order (see :func:`running_sum_within`)."""
+    return running_sum_within(df, part_cols, order_cols, bucket, None, out)
 
 
 def top_k_within(df: DataFrame, part_cols: list[str], order_cols: list[Column], k: int,

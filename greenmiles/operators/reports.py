@@ -243,7 +243,8 @@ def zone_scores(trips: DataFrame, zones: tuple[str, ...] = ZONES) -> DataFrame:
 def neighborhood_ranking(trips: DataFrame) -> DataFrame:
     """Trip cities ranked by CO2; null and '' are their own groups (null has no top mode)."""
     stats = _city_mode_stats(trips)
-    ranked = position_within(stats, [], [F.col("g").desc(), F.col("city").asc_nulls_last()], out="rank")
+    ranked = position_within(stats, [], [F.col("g").desc(), F.col("city").asc_nulls_last()],
+                             bucket=-F.col("g"), out="rank")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "city", _kg(F.col("g")).alias("co2_saved_kg"),
         F.col("trips").cast("bigint").alias("trips"),
@@ -349,7 +350,8 @@ def team_leaderboard(trips: DataFrame, commuters: DataFrame, users: DataFrame, a
         F.col("id").alias("commuter_id"), "employer_id", "badge", "user_id").join(
         users.select(F.col("id").alias("user_id"), "name"), "user_id")
     joined = rows.join(people, "commuter_id")
-    ranked = position_within(joined, ["employer_id", "time_range"], [F.col("g").desc(), F.col("commuter_id").asc()], out="rank")
+    ranked = position_within(joined, ["employer_id", "time_range"], [F.col("g").desc(), F.col("commuter_id").asc()],
+                             bucket=-F.col("g"), out="rank")
     return ranked.select(
         "employer_id", "time_range", F.col("rank").cast("int").alias("rank"), "commuter_id", "name",
         F.col("latest_mode").alias("mode"), _kg(F.col("g")).alias("co2_saved_kg"), "points", "badge")
@@ -362,7 +364,8 @@ def trip_audit(trips: DataFrame, commuters: DataFrame, users: DataFrame) -> Data
         users.select(F.col("id").alias("user_id"), "name"), "user_id")
     joined = trips.select("id", "commuter_id", "mode", "distance_km", "co2_saved_kg", "tx_hash", "created_at").join(
         people, "commuter_id")
-    positioned = position_within(joined, ["employer_id"], [F.col("created_at").desc(), F.col("id").desc()])
+    positioned = position_within(joined, ["employer_id"], [F.col("created_at").desc(), F.col("id").desc()],
+                                 bucket=-F.unix_date(F.to_date("created_at")))
     return positioned.select(
         "employer_id", F.col("id").alias("trip_id"), "position", "name", "mode", "distance_km",
         "co2_saved_kg", "tx_hash", "created_at")
@@ -520,5 +523,5 @@ def weekly_digest(commuters: DataFrame, users: DataFrame, trips: DataFrame, as_o
 def running_sum_ranks(counts: DataFrame) -> DataFrame:
     """rank = 1 + number of rows in the employer with a strictly greater total."""
     cum = running_sum_within(counts, ["employer_id"], [F.col("total_co2_saved_kg").desc()],
-                             weight=F.col("k"), out="_cum")
+                             bucket=-F.col("total_co2_saved_kg"), weight=F.col("k"), out="_cum")
     return cum.select("employer_id", "total_co2_saved_kg", (F.col("_cum") - F.col("k") + 1).alias("rank"))
