@@ -15,35 +15,47 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
-                       bucket: Column | None = None, weight: Column | None = None,
-                       out: str = "position") -> DataFrame:
-    """Inclusive running sum of ``weight`` (1 when omitted) per group in a total order.
+def running_sums_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
+                        sums: dict[str, Column], bucket: Column | None = None) -> DataFrame:
+    """Inclusive running sums (one output column per entry of ``sums``) per group.
 
-    With the default weight this is the 1-based position (``row_number``).
     ``bucket`` must not decrease along ``order_cols`` within a group; without
     it the whole group is one window partition, which suits bounded groups.
     ``order_cols`` must make the order total within a group.
     """
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
     frame = Window.unboundedPreceding, Window.currentRow
     if bucket is None:
         win = Window.partitionBy(*part_cols).orderBy(*order_cols).rowsBetween(*frame)
-        return df.withColumn(out, F.sum(w).over(win).cast("bigint"))
-    b = df.withColumn("_b", bucket).withColumn("_w", w)
-    totals = b.groupBy(*part_cols, "_b").agg(F.sum("_w").alias("_n"))
+        return df.withColumns({k: F.sum(v.cast("bigint")).over(win).cast("bigint") for k, v in sums.items()})
+    tmp = {k: f"_w_{i}" for i, k in enumerate(sums)}
+    b = df.withColumn("_b", bucket).withColumns({tmp[k]: v.cast("bigint") for k, v in sums.items()})
+    totals = b.groupBy(*part_cols, "_b").agg(*[F.sum(t).alias(f"_n{t}") for t in tmp.values()])
     before = Window.partitionBy(*part_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(c).alias(f"_o_{c}") for c in part_cols], F.col("_b").alias("_ob"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = b.withColumn("_local", F.sum("_w").over(
-        Window.partitionBy(*part_cols, "_b").orderBy(*order_cols).rowsBetween(*frame)))
+        *[F.coalesce(F.sum(f"_n{t}").over(before), F.lit(0)).alias(f"_off{t}") for t in tmp.values()])
+    inside = Window.partitionBy(*part_cols, "_b").orderBy(*order_cols).rowsBetween(*frame)
+    local = b.withColumns({f"_l{t}": F.sum(t).over(inside) for t in tmp.values()})
     cond = local["_b"].eqNullSafe(offsets["_ob"])
     for c in part_cols:
         cond = cond & local[c].eqNullSafe(offsets[f"_o_{c}"])
-    return local.join(offsets, cond, "inner").withColumn(
-        out, (F.col("_local") + F.col("_off")).cast("bigint")).drop(
-        "_b", "_w", "_local", "_ob", "_off", *[f"_o_{c}" for c in part_cols])
+    joined = local.join(offsets, cond, "inner")
+    out = joined.withColumns({k: (F.col(f"_l{t}") + F.col(f"_off{t}")).cast("bigint") for k, t in tmp.items()})
+    drop = ["_b", "_ob", *[f"_o_{c}" for c in part_cols]]
+    for t in tmp.values():
+        drop += [t, f"_l{t}", f"_off{t}"]
+    return out.drop(*drop)
+
+
+def running_sum_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
+                       bucket: Column | None = None, weight: Column | None = None,
+                       out: str = "position") -> DataFrame:
+    """Inclusive running sum of ``weight`` (1 when omitted) per group in a total order.
+
+    With the default weight this is the 1-based position (``row_number``).
+    """
+    w = F.lit(1) if weight is None else weight
+    return running_sums_within(df, part_cols, order_cols, {out: w}, bucket)
 
 
 def position_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],

@@ -309,8 +309,8 @@ def employer_summary(trips: DataFrame, commuters: DataFrame, employers: DataFram
     emp_of = commuters.select(F.col("id").alias("commuter_id"), "employer_id").where(F.col("employer_id").isNotNull())
     per_emp = per.join(emp_of, "commuter_id").groupBy("employer_id", "time_range").agg(
         F.sum("g").alias("g"), F.sum("n").alias("trips"), F.count(F.lit(1)).alias("commuters"))
-    grid = employers.select(F.col("id").alias("employer_id")).crossJoin(
-        F.broadcast(trips.sparkSession.createDataFrame([(r,) for r in TIME_RANGES], "time_range string")))
+    grid = employers.select(F.col("id").alias("employer_id"),
+                            F.explode(F.array(*[F.lit(r) for r in TIME_RANGES])).alias("time_range"))
     out = grid.join(per_emp, ["employer_id", "time_range"], "left")
     kg = _kg(F.col("g"))
     return out.select(
@@ -390,9 +390,8 @@ def certificates(trips: DataFrame, commuters: DataFrame, users: DataFrame, emplo
     top_lists = top.groupBy("employer_id", "month").agg(F.sort_array(F.collect_list(F.struct(
         "rank", F.substring_index("name", " ", 1).alias("first_name"),
         round_half_up(grams_to_kg(F.col("g")), 1).alias("co2_kg")))).alias("top"))
-    spark = trips.sparkSession
-    grid = employers.select(F.col("id").alias("employer_id"), "name").crossJoin(
-        F.broadcast(spark.createDataFrame([(m,) for m in months], "month string")))
+    grid = employers.select(F.col("id").alias("employer_id"), "name",
+                            F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
     out = grid.join(totals, ["employer_id", "month"], "left").join(top_lists, ["employer_id", "month"], "left")
     kg = _kg(F.col("g"))
     eq = equivalent_cols(kg, ("trees_planted", "km_driving_avoided", "phone_charges"))
