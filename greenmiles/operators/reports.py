@@ -524,3 +524,80 @@ def running_sum_ranks(counts: DataFrame) -> DataFrame:
     cum = running_sum_within(counts, ["employer_id"], [F.col("total_co2_saved_kg").desc()],
                              bucket=-F.col("total_co2_saved_kg"), weight=F.col("k"), out="_cum")
     return cum.select("employer_id", "total_co2_saved_kg", (F.col("_cum") - F.col("k") + 1).alias("rank"))
+
+
+# ---------------------------------------------------------------- verification and dashboards
+
+def verify_hashes(trips: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Bulk lookup of every known hash: found or not, the trip's public fields,
+    its equivalents and a masked commuter id.
+
+    Found means a ledger row with that hash points to an existing trip
+    (the smallest ledger id decides among several). A trip's own hash with
+    no ledger row is not found.
+    """
+    hashes = trips.where(F.col("tx_hash").isNotNull()).select(F.col("tx_hash").alias("hash")).unionByName(
+        ledger.where(F.col("hash").isNotNull()).select("hash")).distinct()
+    t = trips.select(F.col("id").alias("trip_id"), "mode", "distance_km", "co2_saved_kg", "created_at",
+                     F.coalesce("has_photo_proof", F.lit(False)).alias("has_photo_proof"), "commuter_id")
+    hit = ledger.select(F.col("id").alias("ledger_id"), "hash", "trip_id").join(t, "trip_id").groupBy("hash").agg(
+        F.min_by(F.struct("trip_id", "mode", "distance_km", "co2_saved_kg", "created_at", "has_photo_proof",
+                          "commuter_id"), "ledger_id").alias("t"))
+    out = hashes.join(hit, "hash", "left")
+    found = F.col("t").isNotNull()
+    eq = equivalent_cols(F.col("t.co2_saved_kg"))
+    return out.select(
+        "hash", found.alias("found"), F.col("t.trip_id").alias("trip_id"), F.col("t.mode").alias("mode"),
+        F.col("t.distance_km").alias("distance_km"), F.col("t.co2_saved_kg").alias("co2_saved_kg"),
+        F.col("t.created_at").alias("created_at"), F.col("t.has_photo_proof").alias("has_photo_proof"),
+        F.when(found, F.concat(F.substring("t.commuter_id", 1, 4), F.lit("..."))).alias("commuter_masked"),
+        *[F.when(found, c).alias(n) for n, c in eq.items()])
+
+
+def employer_dashboard(trips: DataFrame, commuters: DataFrame, users: DataFrame, employers: DataFrame,
+                       as_of: dt.datetime, leaders: int = 5) -> DataFrame:
+    """One row per employer and time range: summary, target progress, modal share and leaders."""
+    summary = employer_summary(trips, commuters, employers, as_of)
+    share = employer_modal_share(trips, commuters, employers, as_of).groupBy("employer_id", "time_range").agg(
+        F.map_from_entries(F.collect_list(F.struct("mode", "trips"))).alias("modal_share"))
+    rows = _commuter_range_rows(trips, as_of)
+    people = commuters.where(F.col("employer_id").isNotNull()).select(
+        F.col("id").alias("commuter_id"), "employer_id", "user_id").join(
+        users.select(F.col("id").alias("user_id"), "name"), "user_id")
+    top = top_k_within(rows.join(people, "commuter_id"), ["employer_id", "time_range"],
+                       [F.col("g").desc(), F.col("commuter_id").asc()], leaders)
+    lead = top.groupBy("employer_id", "time_range").agg(F.sort_array(F.collect_list(F.struct(
+        "rank", "commuter_id", "name", _kg(F.col("g")).alias("co2_saved_kg"), "points"))).alias("l"))
+    out = summary.join(share, ["employer_id", "time_range"], "left").join(lead, ["employer_id", "time_range"], "left")
+    leader_t = "array<struct<commuter_id:string,name:string,co2_saved_kg:double,points:bigint>>"
+    return out.select(
+        "employer_id", "time_range", "co2_saved_kg", "trips", "commuters", "percent",
+        F.coalesce("modal_share", F.create_map().cast("map<string,bigint>")).alias("modal_share"),
+        F.coalesce(F.transform("l", lambda x: F.struct(
+            x["commuter_id"].alias("commuter_id"), x["name"].alias("name"), x["co2_saved_kg"].alias("co2_saved_kg"),
+            x["points"].alias("points"))), F.array().cast(leader_t)).alias("leaders"))
+
+
+def city_dashboard(trips: DataFrame, commuters: DataFrame, employers: DataFrame, k: int = 10) -> DataFrame:
+    """One row per commuter home city and for all cities: summary, modal share and top employers.
+
+    In a city row only employers based in that city are listed, with their
+    trips from any home city.
+    """
+    summary = city_summary(trips, commuters)
+    share = city_modal_share(trips, commuters).groupBy("city", "is_total").agg(
+        F.map_from_entries(F.collect_list(F.struct("mode", "trips"))).alias("modal_share")).select(
+        F.col("city").alias("_s_city"), F.col("is_total").alias("_s_total"), "modal_share")
+    top = top_employers(trips, commuters, employers, k).groupBy("scope", "is_total").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "employer_id", "name", "co2_saved_kg"))).alias("t")).select(
+        F.col("scope").alias("_t_city"), F.col("is_total").alias("_t_total"), "t")
+    out = summary.join(share, F.col("city").eqNullSafe(F.col("_s_city")) & (F.col("is_total") == F.col("_s_total")),
+                       "left").join(top, (F.col("city") == F.col("_t_city")) & (F.col("is_total") == F.col("_t_total")),
+                                    "left")
+    emp_t = "array<struct<employer_id:string,name:string,co2_saved_kg:double>>"
+    return out.select(
+        "city", "is_total", "co2_saved_kg", "trips", "commuters",
+        F.coalesce("modal_share", F.create_map().cast("map<string,bigint>")).alias("modal_share"),
+        F.coalesce(F.transform("t", lambda x: F.struct(
+            x["employer_id"].alias("employer_id"), x["name"].alias("name"), x["co2_saved_kg"].alias("co2_saved_kg"))),
+            F.array().cast(emp_t)).alias("top_employers"))

@@ -68,10 +68,15 @@ def validate_trips(requests: DataFrame, commuters: DataFrame) -> DataFrame:
     unless null or '', then the commuter's home city. Quota and duplicates
     are separate operators.
     """
+    return validate_rows(distinct_requests(requests), commuters)
+
+
+def validate_rows(requests: DataFrame, commuters: DataFrame) -> DataFrame:
+    """:func:`validate_trips` for requests already reduced to one row per seq."""
     people = commuters.select(
         F.col("id").alias("_cid"), F.coalesce("is_active", F.lit(True)).alias("_active"),
         F.col("city").alias("_home"))
-    r = distinct_requests(requests).join(people, F.col("commuter_id") == F.col("_cid"), "left")
+    r = requests.join(people, F.col("commuter_id") == F.col("_cid"), "left")
     reason = F.when(F.col("_cid").isNull() | ~F.col("_active"), F.lit("inactive_or_unknown")).otherwise(
         shape_reason(F.col("legs"), F.col("mode"), F.col("distance_km")))
     city = F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("_home")).otherwise(F.col("city"))
@@ -161,9 +166,17 @@ def _quota_fold(limit_hours: int):
             if pdf.empty:
                 continue
             starts, ranks = [], []
-            for cid, ts in zip(pdf["commuter_id"].tolist(), pdf["ts"].tolist()):
-                if cid != current or ts >= start + span:
-                    current, start, rank = cid, ts, 0
+            cols = zip(pdf["commuter_id"].tolist(), pdf["ts"].tolist(), pdf["open_start"].tolist(),
+                       pdf["open_rank"].tolist())
+            for cid, ts, open_start, open_rank in cols:
+                if cid != current:
+                    current = cid
+                    if open_start is not None and not pd.isna(open_start):
+                        start, rank = open_start, int(open_rank)
+                    else:
+                        start, rank = ts, 0
+                if ts >= start + span:
+                    start, rank = ts, 0
                 rank += 1
                 starts.append(start)
                 ranks.append(rank)
@@ -173,19 +186,26 @@ def _quota_fold(limit_hours: int):
 
 
 def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: int = TRIP_QUOTA_HOURS,
-                    partitions: int | None = None) -> DataFrame:
+                    opening: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
     """Flag API requests past the ``limit``-th in each commuter's quota window.
 
     A window opens at a commuter's first request and lasts ``hours``; the
     first request at or after its end opens the next. Invalid and duplicate
-    requests count too. Each window's start depends on the previous one, so
-    this is an ordered fold: requests are hash-partitioned by commuter,
-    sorted by (commuter, ts, seq) inside each partition and folded in a
-    pandas iterator that carries (commuter, window start, rank) across Arrow
-    batches. Memory stays at one batch however many requests a commuter
-    sends.
+    requests count too. ``opening`` (commuter_id, window_start, window_rank)
+    carries the window left open by an earlier batch.
+
+    Each window's start depends on the previous one, so this is an ordered
+    fold: requests are hash-partitioned by commuter, sorted by (commuter,
+    ts, seq) inside each partition and folded in a pandas iterator that
+    carries (commuter, window start, rank) across Arrow batches. Memory
+    stays at one batch however many requests a commuter sends.
     """
     api = distinct_requests(requests).where(F.col("channel") == "api").select("seq", "commuter_id", "ts")
+    if opening is None:
+        api = api.withColumn("open_start", F.lit(None).cast("timestamp")).withColumn("open_rank", F.lit(None).cast("int"))
+    else:
+        api = api.join(opening.select("commuter_id", F.col("window_start").alias("open_start"),
+                                      F.col("window_rank").alias("open_rank")), "commuter_id", "left")
     n = partitions or int(api.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = api.repartition(n, "commuter_id").sortWithinPartitions("commuter_id", "ts", "seq")
     schema = "seq bigint, commuter_id string, ts timestamp, window_start timestamp, window_rank int"
@@ -193,6 +213,13 @@ def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: i
     return folded.withColumn("over_quota", F.col("window_rank") > F.lit(limit))
 
 
+def quota_state(flags: DataFrame) -> DataFrame:
+    """The window each commuter has open after a batch: (commuter_id, window_start, window_rank)."""
+    return flags.groupBy("commuter_id").agg(F.max_by(F.struct("window_start", "window_rank"),
+                                                     F.struct("ts", "seq")).alias("w")).select(
+        "commuter_id", "w.window_start", "w.window_rank")
+
+
 # ---------------------------------------------------------------- duplicates
 
 def flag_duplicates(requests: DataFrame, commuters: DataFrame, trips: DataFrame) -> DataFrame:
@@ -209,6 +236,15 @@ def flag_duplicates(requests: DataFrame, commuters: DataFrame, trips: DataFrame)
         shape_reason(F.col("legs"), F.col("mode"), F.col("distance_km")).isNull()).select(
         "commuter_id", F.to_date("ts").alias("trip_day"), "ts", "seq", "channel",
         request_modes(F.col("legs"), F.col("mode")).alias("modes"))
+    return duplicate_fold(cand, trips).select("seq", "commuter_id", "trip_day", "duplicate")
+
+
+def duplicate_fold(cand: DataFrame, trips: DataFrame) -> DataFrame:
+    """Fold candidates (commuter_id, trip_day, ts, seq, channel, modes) per (commuter, day).
+
+    Returns (commuter_id, trip_day, seq, duplicate). The list folded per
+    group holds one commuter's requests of one day.
+    """
     stored = trips.groupBy("commuter_id", F.to_date("created_at").alias("trip_day")).agg(
         F.collect_set("mode").alias("stored"))
     grouped = cand.groupBy("commuter_id", "trip_day").agg(
@@ -225,5 +261,4 @@ def flag_duplicates(requests: DataFrame, commuters: DataFrame, trips: DataFrame)
         return F.struct(new_set.alias("set"), out.alias("out"))
 
     folded = grouped.select("commuter_id", "trip_day", F.aggregate("reqs", init, step)["out"].alias("out"))
-    return folded.select("commuter_id", "trip_day", F.inline("out")).select(
-        "seq", "commuter_id", "trip_day", "duplicate")
+    return folded.select("commuter_id", "trip_day", F.inline("out"))

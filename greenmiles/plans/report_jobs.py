@@ -6,7 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from ..operators import reports as R
+from ..session import run_dir
+from ..sources.sinks import read_carbon_log, upsert_carbon_log
 from ..sources.tables import load_commuter_state, load_trips, read_table
 from .period import AS_OF, FIRST_DAY, months_between
 
@@ -126,3 +130,35 @@ def trip_equivalents(spark: SparkSession, base: str) -> DataFrame:
 
 def weekly_digest(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     return R.weekly_digest(_c(spark, base), read_table(spark, base, "users"), _t(spark, base), as_of)
+
+
+def verify_hashes(spark: SparkSession, base: str) -> DataFrame:
+    return R.verify_hashes(read_table(spark, base, "trips"), read_table(spark, base, "tx_ledger"))
+
+
+def employer_dashboard(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    return R.employer_dashboard(_t(spark, base), _c(spark, base), read_table(spark, base, "users"),
+                                read_table(spark, base, "employers"), as_of)
+
+
+def city_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    return R.city_dashboard(_t(spark, base), _c(spark, base), read_table(spark, base, "employers"))
+
+
+def daily_carbon_log_upserted(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
+    """Daily rollup over all trips, upserted into the carbon log; returns the log."""
+    path = log_path or f"{run_dir(spark, 'carbon-log')}/carbon_log"
+    return upsert_carbon_log(R.daily_carbon_log(_t(spark, base)), path)
+
+
+def upsert_carbon_log_runs(spark: SparkSession, base: str, log_path: str | None = None,
+                           first_cut: dt.datetime = dt.datetime(2026, 1, 15),
+                           second_from: dt.date = dt.date(2026, 1, 10)) -> DataFrame:
+    """Overlapping runs converge: trips before ``first_cut``, then dates from
+    ``second_from`` over all trips, twice. Returns the carbon log."""
+    path = log_path or f"{run_dir(spark, 'carbon-log')}/carbon_log"
+    trips = _t(spark, base)
+    upsert_carbon_log(R.daily_carbon_log(trips.where(F.col("created_at") < F.lit(first_cut))), path)
+    for _ in range(2):
+        upsert_carbon_log(R.daily_carbon_log(trips.where(F.col("trip_date") >= F.lit(second_from))), path)
+    return read_carbon_log(spark, path)

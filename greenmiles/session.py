@@ -5,22 +5,25 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "greenmiles",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g") -> SparkSession:
     """Session with the settings every job here assumes.
 
     UTC session time zone (all day and hour buckets are UTC), adaptive query
     execution with skew-join splitting, Arrow for the few pandas folds and no
-    web UI.
+    web UI. In local mode the driver is the only JVM, so it gets
+    ``driver_memory``.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -62,6 +65,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from the copy.
+
+    Used between the stages of long pipelines so that plans stay small and
+    a lost executor recomputes from the copy, not from the sources.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of :func:`shared_dir` for one run of a job."""
     base = shared_dir(spark).rstrip("/")
