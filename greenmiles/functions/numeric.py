@@ -54,5 +54,9 @@ def grams_to_kg(grams: Column) -> Column:
 
 
 def capped_percent(numerator: Column, denominator: Column) -> Column:
-    """``min(100, floor(numerator / denominator * 100))`` in doubles, as INT."""
-    return F.least(F.lit(100), F.floor(numerator / denominator * F.lit(100.0)).cast("int"))
+    """``min(100, floor(numerator / denominator * 100))`` in doubles, as INT; null stays null.
+
+    ``least`` skips nulls, so the null case is kept explicitly.
+    """
+    raw = F.floor(numerator / denominator * F.lit(100.0)).cast("int")
+    return F.when(raw.isNotNull(), F.least(F.lit(100), raw))
