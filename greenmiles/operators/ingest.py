@@ -100,6 +100,9 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
                  quota_opening: DataFrame | None = None, id_namespace: int = 0) -> DataFrame:
     """Admit, score and number all requests; one row per distinct seq (see RESULT_COLUMNS).
 
+    ``trip_number`` is the trip's position among the commuter's accepted
+    trips of this batch; all other fields continue from the opening state.
+
     The admitted requests and the result are checkpointed: the result is
     read several times (trips, ledger, points, snapshot) and must be the
     same each time.

@@ -90,29 +90,38 @@ def ingest_trips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str, initial_base: str) -> DataFrame:
-    """Ingest one batch against the latest published state and publish it.
-
-    State comes from ``root`` when a snapshot has been published there,
-    else from the stored tables under ``initial_base``. The per-request
-    result is written first and every output is derived from that copy, so
-    the trips, ledger, points and snapshot of a batch agree even if tasks
-    are retried.
+    """Ingest one batch against the state it opens from and publish it.
+
+    The first run of a batch opens from the latest published snapshot (or
+    the stored tables under ``initial_base`` when none exists) and records
+    that version in a manifest; a replay of the batch opens from the same
+    version, so it rewrites identical outputs and never reads a path it is
+    about to replace. The per-request result is written first and every
+    output is derived from that copy, so the trips, ledger, points and
+    snapshot of a batch agree even if tasks are retried.
     """
-    raw_commuters = sinks.read_snapshot(spark, root) or read_table(spark, initial_base, "commuters")
+    root = root.rstrip("/")
+    opening_version = sinks.batch_opening(spark, root, batch_id)
+    if opening_version is None:
+        opening_version = sinks.latest_snapshot_version(spark, root) or ""
+        sinks.record_batch_opening(spark, root, batch_id, opening_version)
+    if opening_version:
+        raw_commuters = sinks.read_snapshot(spark, root, opening_version)
+    else:
+        raw_commuters = read_table(spark, initial_base, "commuters")
     stored = read_table(spark, initial_base, "trips")
-    published = sinks.read_published(spark, root, "trips", SCHEMAS["trips"])
+    published = sinks.read_published(spark, root, "trips")
     if published is not None:
-        stored = stored.unionByName(published.select(*SCHEMAS["trips"].fieldNames()))
-    version = sinks.latest_snapshot_version(spark, root)
+        earlier = published.where(F.col("batch_id") != F.lit(batch_id)).select(*SCHEMAS["trips"].fieldNames())
+        stored = stored.unionByName(earlier)
     opening = None
-    if version is not None and sinks.path_exists(spark, f"{root}/quota_state/version={version}"):
-        opening = spark.read.parquet(f"{root}/quota_state/version={version}")
+    if opening_version and sinks.path_exists(spark, f"{root}/quota_state/version={opening_version}"):
+        opening = spark.read.parquet(f"{root}/quota_state/version={opening_version}")
     result = I.ingest_trips(requests, decode_commuters(raw_commuters), stored, quota_opening=opening)
     result_path = f"{root}/results/batch_id={batch_id}"
     result.write.mode("overwrite").parquet(result_path)
     written = spark.read.parquet(result_path)
-    flags = T.flag_over_quota(requests, opening=opening)
-    quota = T.quota_state(flags)
+    quota = T.quota_state(T.flag_over_quota(requests, opening=opening))
     if opening is not None:
         quota = opening.join(quota, "commuter_id", "left_anti").unionByName(quota)
     sinks.publish_batch(

@@ -99,6 +99,20 @@ def read_published(spark: SparkSession, root: str, table: str, schema=None) -> D
     return reader.parquet(path)
 
 
+def batch_opening(spark: SparkSession, root: str, batch_id: str) -> str | None:
+    """The snapshot version a batch opened from ('' for the stored tables), if it ran before."""
+    path = f"{root.rstrip('/')}/_batches/batch_id={batch_id}"
+    if not path_exists(spark, path):
+        return None
+    rows = spark.read.parquet(path).select("opening_version").collect()
+    return rows[0]["opening_version"] if rows else None
+
+
+def record_batch_opening(spark: SparkSession, root: str, batch_id: str, opening_version: str) -> None:
+    spark.createDataFrame([(opening_version,)], "opening_version string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{root.rstrip('/')}/_batches/batch_id={batch_id}")
+
+
 def publish_batch(root: str, batch_id: str, tables: dict[str, DataFrame], snapshot: DataFrame | None,
                   state_tables: dict[str, DataFrame] | None = None) -> None:
     """Write one batch: each table into its ``batch_id`` partition, then the
