@@ -7,6 +7,7 @@ order is ``(ts, seq)``.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,31 +158,38 @@ def ledger_rows(stamped: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- quota
 
+def _micros(col: pd.Series) -> np.ndarray:
+    return col.values.astype("datetime64[us]").astype(np.int64)
+
+
 def _quota_fold(limit_hours: int):
-    span = pd.Timedelta(hours=limit_hours)
+    span = limit_hours * 3600 * 1_000_000
 
     def fold(batches):
-        current, start, rank = None, None, 0
+        current, start, rank = None, 0, 0
         for pdf in batches:
             if pdf.empty:
                 continue
-            starts, ranks = [], []
-            cols = zip(pdf["commuter_id"].tolist(), pdf["ts"].tolist(), pdf["open_start"].tolist(),
-                       pdf["open_rank"].tolist())
-            for cid, ts, open_start, open_rank in cols:
-                if cid != current:
-                    current = cid
-                    if open_start is not None and not pd.isna(open_start):
-                        start, rank = open_start, int(open_rank)
-                    else:
-                        start, rank = ts, 0
-                if ts >= start + span:
-                    start, rank = ts, 0
+            ids = pdf["commuter_id"].tolist()
+            ts = _micros(pdf["ts"])
+            has_open = pdf["open_start"].notna().values
+            open_start = np.where(has_open, _micros(pdf["open_start"].fillna(pd.Timestamp(0))), 0)
+            open_rank = pdf["open_rank"].fillna(0).astype(np.int64).values
+            starts = np.empty(len(pdf), dtype=np.int64)
+            ranks = np.empty(len(pdf), dtype=np.int32)
+            for i in range(len(pdf)):
+                t = ts[i]
+                if ids[i] != current:
+                    current = ids[i]
+                    start, rank = (int(open_start[i]), int(open_rank[i])) if has_open[i] else (t, 0)
+                if t >= start + span:
+                    start, rank = t, 0
                 rank += 1
-                starts.append(start)
-                ranks.append(rank)
+                starts[i] = start
+                ranks[i] = rank
             yield pd.DataFrame({"seq": pdf["seq"].values, "commuter_id": pdf["commuter_id"].values,
-                                "ts": pdf["ts"].values, "window_start": starts, "window_rank": ranks})
+                                "ts": pdf["ts"].values, "window_start": starts.astype("datetime64[us]"),
+                                "window_rank": ranks})
     return fold
 
 
@@ -239,26 +247,41 @@ def flag_duplicates(requests: DataFrame, commuters: DataFrame, trips: DataFrame)
     return duplicate_fold(cand, trips).select("seq", "commuter_id", "trip_day", "duplicate")
 
 
-def duplicate_fold(cand: DataFrame, trips: DataFrame) -> DataFrame:
+def _duplicate_fold(batches):
+    key, seen = None, set()
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        dups = []
+        cols = zip(pdf["commuter_id"].tolist(), pdf["trip_day"].tolist(), pdf["channel"].tolist(),
+                   pdf["modes"].tolist(), pdf["stored"].tolist())
+        for cid, day, channel, modes, stored in cols:
+            if (cid, day) != key:
+                key = (cid, day)
+                seen = set(stored) if stored is not None else set()
+            dup = channel == "api" and any(m in seen for m in modes)
+            if not dup:
+                seen.add(modes[0])
+            dups.append(dup)
+        yield pd.DataFrame({"commuter_id": pdf["commuter_id"].values, "trip_day": pdf["trip_day"].values,
+                            "seq": pdf["seq"].values, "duplicate": dups})
+
+
+def duplicate_fold(cand: DataFrame, trips: DataFrame, partitions: int | None = None) -> DataFrame:
     """Fold candidates (commuter_id, trip_day, ts, seq, channel, modes) per (commuter, day).
 
-    Returns (commuter_id, trip_day, seq, duplicate). The list folded per
-    group holds one commuter's requests of one day.
+    Returns (commuter_id, trip_day, seq, duplicate). Rows are hash-partitioned
+    by (commuter, day), so a busy commuter is spread over as many tasks as
+    they have active days, sorted in processing order inside each partition
+    and folded in a pandas iterator that keeps only the current day's mode
+    set. The day's stored modes come in by a join on (commuter, day).
     """
     stored = trips.groupBy("commuter_id", F.to_date("created_at").alias("trip_day")).agg(
         F.collect_set("mode").alias("stored"))
-    grouped = cand.groupBy("commuter_id", "trip_day").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "seq", "channel", "modes"))).alias("reqs")).join(
-        stored, ["commuter_id", "trip_day"], "left")
-    init = F.struct(F.coalesce("stored", F.array().cast("array<string>")).alias("set"),
-                    F.array().cast("array<struct<seq:bigint,duplicate:boolean>>").alias("out"))
-
-    def step(acc, r):
-        dup = (r["channel"] == F.lit("api")) & F.arrays_overlap(r["modes"], acc["set"])
-        dup = F.coalesce(dup, F.lit(False))
-        new_set = F.when(dup, acc["set"]).otherwise(F.array_union(acc["set"], F.array(r["modes"][0])))
-        out = F.array_append(acc["out"], F.struct(r["seq"].alias("seq"), dup.alias("duplicate")))
-        return F.struct(new_set.alias("set"), out.alias("out"))
-
-    folded = grouped.select("commuter_id", "trip_day", F.aggregate("reqs", init, step)["out"].alias("out"))
-    return folded.select("commuter_id", "trip_day", F.inline("out"))
+    rows = cand.join(stored, ["commuter_id", "trip_day"], "left")
+    n = partitions or int(cand.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, "commuter_id", "trip_day").sortWithinPartitions(
+        "commuter_id", "trip_day", "ts", "seq")
+    schema = "commuter_id string, trip_day date, seq bigint, duplicate boolean"
+    return ordered.select("commuter_id", "trip_day", "ts", "seq", "channel", "modes", "stored").mapInPandas(
+        _duplicate_fold, schema)
