@@ -601,3 +601,17 @@ def city_dashboard(trips: DataFrame, commuters: DataFrame, employers: DataFrame,
         F.coalesce(F.transform("t", lambda x: F.struct(
             x["employer_id"].alias("employer_id"), x["name"].alias("name"), x["co2_saved_kg"].alias("co2_saved_kg"))),
             F.array().cast(emp_t)).alias("top_employers"))
+
+
+def ledger_gaps(trips: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Integrity of the hash ledger: hashed trips with no ledger row for their hash,
+    and ledger rows whose trip no longer exists. One row per problem."""
+    t = trips.select(F.col("id").alias("trip_id"), "commuter_id", F.col("tx_hash").alias("hash"), "created_at")
+    unledgered = t.where(F.col("hash").isNotNull()).join(
+        ledger.select("hash", "trip_id"), ["hash", "trip_id"], "left_anti").select(
+        F.lit("trip_without_ledger_row").alias("problem"), "trip_id", "hash", F.lit(None).cast("string").alias("ledger_id"),
+        "created_at")
+    orphans = ledger.join(trips.select(F.col("id").alias("trip_id")), "trip_id", "left_anti").select(
+        F.lit("ledger_row_without_trip").alias("problem"), "trip_id", "hash", F.col("id").alias("ledger_id"),
+        "created_at")
+    return unledgered.unionByName(orphans)

@@ -162,3 +162,15 @@ def upsert_carbon_log_runs(spark: SparkSession, base: str, log_path: str | None
     for _ in range(2):
         upsert_carbon_log(R.daily_carbon_log(trips.where(F.col("trip_date") >= F.lit(second_from))), path)
     return read_carbon_log(spark, path)
+
+
+def ledger_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return R.ledger_gaps(read_table(spark, base, "trips"), read_table(spark, base, "tx_ledger"))
+
+
+def audit_export(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """Trip audit written as one CSV folder per employer; returns the files read back."""
+    from ..sources.sinks import export_audit_csv
+    path = out_path or f"{run_dir(spark, 'audit-csv')}/audit"
+    export_audit_csv(trip_audit(spark, base), path)
+    return spark.read.option("header", True).csv(path)

@@ -39,3 +39,16 @@ JOBS = {
 def test_job_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, base), duck(base), sql_for(name))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_ledger_gaps_matches_reference_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(report_jobs.ledger_gaps(spark, base), duck(base), sql_for("ledger_gaps"))
+
+
+def test_reward_stock_matches_serial_model(spark, sf001):
+    from . import models
+    _, stock = models.settle(sf001)
+    got = {r.id: r.stock for r in wallet_jobs.reward_stock(spark, sf001).collect()}
+    assert got == stock
