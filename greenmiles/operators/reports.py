@@ -379,7 +379,11 @@ def certificates(trips: DataFrame, commuters: DataFrame, users: DataFrame, emplo
     three commuters (with an account) by first name and CO2 to 1 dp.
     """
     month = F.date_format("trip_date", "yyyy-MM")
-    per = trips.where(month.isin(*months)).groupBy("commuter_id", month.alias("month")).agg(
+    first = dt.datetime.strptime(min(months), "%Y-%m")
+    last = dt.datetime.strptime(max(months), "%Y-%m")
+    after_last = dt.datetime(last.year + last.month // 12, last.month % 12 + 1, 1)
+    in_span = (F.col("created_at") >= F.lit(first)) & (F.col("created_at") < F.lit(after_last))
+    per = trips.where(in_span & month.isin(*months)).groupBy("commuter_id", month.alias("month")).agg(
         _sum_grams().alias("g"), F.count(F.lit(1)).alias("n"))
     emp_of = commuters.where(F.col("employer_id").isNotNull()).select(
         F.col("id").alias("commuter_id"), "employer_id", "user_id")

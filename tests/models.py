@@ -284,3 +284,87 @@ def ingest(base, limit=10, hours=24):
         s["badge"] = b
         out[r["seq"]] = (True, None, g, pts, res[0], s["g"], s["p"], awarded)
     return out, state
+
+
+WS = "\t\n\x0b\x0c\r \xa0                　﻿"
+
+
+def norm_messages(base):
+    out = []
+    for r in distinct_sorted(table(base, "messages")):
+        s = r["sender"]
+        phone = s[len("whatsapp:"):] if s is not None and s.startswith("whatsapp:") else s
+        phone = None if phone == "" else phone
+        out.append(dict(seq=r["seq"], ts=r["ts"], phone=phone, text=(r["body"] or "").strip(WS).lower()))
+    return out
+
+
+def links(base):
+    users, commuters = table(base, "users"), table(base, "commuters")
+    active_users = {c["user_id"] for c in commuters.to_dict("records") if c["is_active"] is not False}
+    linked = {u["phone"] for u in users.to_dict("records") if u["phone"] is not None and u["id"] in active_users}
+    by_email = {u["email"]: u["id"] for u in users.to_dict("records")}
+    done, made = set(), []
+    for m in norm_messages(base):
+        p = m["phone"]
+        if p is None or p in linked or p in done or "@" not in m["text"] or m["text"] not in by_email:
+            continue
+        done.add(p)
+        made.append(dict(seq=m["seq"], user_id=by_email[m["text"]], phone=p, valid_from=m["ts"]))
+    for l in made:
+        later = [x["valid_from"] for x in made if x["user_id"] == l["user_id"] and
+                 (x["valid_from"], x["seq"]) > (l["valid_from"], l["seq"])]
+        l["valid_to"] = min(later) if later else None
+    return made
+
+
+def resolve(base):
+    users, commuters = table(base, "users"), table(base, "commuters")
+    made = links(base)
+    first_link = {}
+    for l in made:
+        first_link[l["user_id"]] = min(first_link.get(l["user_id"], l["valid_from"]), l["valid_from"])
+    active = defaultdict(list)
+    for c in commuters.to_dict("records"):
+        if c["is_active"] is not False:
+            active[c["user_id"]].append(c["id"])
+    out = {}
+    for m in norm_messages(base):
+        holders = set()
+        if m["phone"] is not None:
+            for u in users.to_dict("records"):
+                if u["phone"] == m["phone"] and (u["id"] not in first_link or m["ts"] <= first_link[u["id"]]):
+                    holders.add(u["id"])
+            for l in made:
+                if l["phone"] == m["phone"] and l["valid_from"] < m["ts"] and (l["valid_to"] is None or m["ts"] <= l["valid_to"]):
+                    holders.add(l["user_id"])
+        cands = sorted((cid, uid) for uid in holders for cid in active.get(uid, []))
+        out[m["seq"]] = (cands[0][1], cands[0][0]) if cands else (None, None)
+    return out
+
+
+def onboard(base):
+    signups, users, employers = table(base, "signups"), table(base, "users"), table(base, "employers")
+    taken = set(users["email"])
+    by_city = {}
+    for e in employers.to_dict("records"):
+        if e["city"] is not None:
+            by_city[e["city"]] = min(by_city.get(e["city"], e["id"]), e["id"])
+    out = {}
+    for s in distinct_sorted(signups):
+        role = s["role"] if s["role"] in ("commuter", "employer", "city_planner") else "commuter"
+        if s["name"] in (None, "") or s["email"] in (None, ""):
+            reason = "missing_fields"
+        elif s["email"] in taken:
+            reason = "email_taken"
+        else:
+            reason = None
+            taken.add(s["email"])
+        city = None if role == "city_planner" else (s["city"] if s["city"] not in (None, "") else "Bengaluru")
+        if role == "commuter":
+            emp = s["employer_id"] if s["employer_id"] not in (None, "") else by_city.get(city)
+            mode = s["preferred_mode"] if s["preferred_mode"] not in (None, "") else "bus"
+        else:
+            emp, mode = None, None
+        out[s["seq"]] = (reason is None, reason, role, city, mode, emp)
+    return out

@@ -87,3 +87,28 @@ def test_grams_match_model_rounding(spark, base):
 def test_opening_state_defaults(spark, base):
     c = load_commuter_state(spark, base)
     assert c.where("is_active is null or notify_hour is null or streak_shields is null").count() == 0
+
+
+def test_link_phones(spark, base):
+    from greenmiles.plans import chat_jobs
+    got = sorted((r.seq, r.user_id, r.phone, r.valid_from, r.valid_to) for r in chat_jobs.link_phones(spark, base).collect())
+    want = sorted((l["seq"], l["user_id"], l["phone"], l["valid_from"], l["valid_to"]) for l in models.links(base))
+    assert got == want
+
+
+def test_resolve_senders(spark, base):
+    from greenmiles.plans import chat_jobs
+    got = {r.seq: (r.user_id, r.commuter_id) for r in chat_jobs.resolve_senders(spark, base).collect()}
+    assert got == models.resolve(base)
+
+
+def test_onboard_accounts(spark, base):
+    from greenmiles.plans import account_jobs
+    rows = account_jobs.onboard_accounts(spark, base).collect()
+    got = {r.seq: (r.accepted, r.reason, r.role, r.city, r.preferred_mode, r.employer_id if r.role == "commuter" else None)
+           for r in rows}
+    assert got == models.onboard(base)
+    ok = [r for r in rows if r.accepted]
+    assert len({r.user_id for r in ok}) == len(ok) and all(r.user_id.startswith("user_") for r in ok)
+    assert all((r.commuter_id is not None) == (r.role == "commuter") for r in ok)
+    assert all(r.user_id is None and r.commuter_id is None for r in rows if not r.accepted)
