@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.carbon import factor_of, is_green_mode, positive_distance, saving_grams
 from ..functions.numeric import grams_to_kg, scaled_round_half_up
 from ..functions.rules import MODES, TRIP_QUOTA_HOURS, TRIP_QUOTA_LIMIT
+from ..session import cut_lineage
 from ..sources.tables import distinct_requests
+from .ordering import running_sums_within
 
 
 def _legs_present(legs: Column) -> Column:
@@ -193,8 +195,83 @@ def _quota_fold(limit_hours: int):
     return fold
 
 
+def _quota_jumps(api: DataFrame, hours: int) -> DataFrame:
+    """For each request, the first request of the same commuter at or after ``ts + hours``.
+
+    The target lies on the next UTC day or later (for ``hours`` <= 24). A
+    running "nearest target" window per (commuter, day) finds it on the
+    next day; otherwise it is the first request of the first active day at
+    least two days on, taken from a per-commuter list of active days.
+    Returns (seq, j_seq) with j_seq null at the end of the chain.
+    """
+    shift = F.expr(f"INTERVAL {hours} HOURS")
+    probes = api.select("commuter_id", F.date_add("day", 1).alias("d"), (F.col("ts") + shift).alias("t"),
+                        F.lit(1).alias("kind"), F.col("seq").alias("pseq"), F.lit(None).cast("bigint").alias("tseq"),
+                        F.col("day").alias("base"))
+    targets = api.select("commuter_id", F.col("day").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
+                         F.lit(None).cast("bigint").alias("pseq"), F.col("seq").alias("tseq"),
+                         F.lit(None).cast("date").alias("base"))
+    nearest = Window.partitionBy("commuter_id", "d").orderBy(
+        F.col("t").desc(), F.col("kind").asc(), F.col("tseq").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hits = probes.unionByName(targets).withColumn(
+        "hit", F.last(F.when(F.col("kind") == 0, F.col("tseq")), ignorenulls=True).over(nearest)).where(
+        F.col("kind") == 1)
+    firsts = api.groupBy("commuter_id", "day").agg(F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"))
+    by_day = Window.partitionBy("commuter_id").orderBy("day")
+    days = firsts.select(
+        "commuter_id", F.col("day").alias("base"),
+        F.lead("day", 1).over(by_day).alias("d1"), F.lead("first_seq", 1).over(by_day).alias("f1"),
+        F.lead("first_seq", 2).over(by_day).alias("f2"))
+    fallback = F.when(F.datediff("d1", "base") >= 2, F.col("f1")).otherwise(F.col("f2"))
+    return hits.join(days, ["commuter_id", "base"], "left").select(
+        F.col("pseq").alias("seq"), F.coalesce("hit", fallback).alias("j_seq"))
+
+
+def _quota_by_jumps(api: DataFrame, hours: int) -> DataFrame:
+    """Quota windows for commuters too busy for one task, with no sequential pass.
+
+    Window starts are the chain first request -> first request ``hours``
+    later -> ..., found by pointer doubling: round j adds the starts at
+    chain distances [2^j, 2^(j+1)) and squares the jump table, so a chain
+    over N days takes about log2(N) rounds of joins on the unique seq.
+    Each request then takes the latest start at or before it (the start
+    of its own or the previous UTC day) and its rank by running counts.
+    """
+    api = api.withColumn("day", F.to_date("ts"))
+    jumps = cut_lineage(_quota_jumps(api, hours))
+    source = api.groupBy("commuter_id").agg(F.min_by("seq", F.struct("ts", "seq")).alias("seq"))
+    reached = cut_lineage(source)
+    frontier = reached
+    table = jumps
+    while True:
+        step = frontier.join(table, "seq").where(F.col("j_seq").isNotNull()).select(
+            "commuter_id", F.col("j_seq").alias("seq"))
+        step = cut_lineage(step)
+        if step.limit(1).count() == 0:
+            break
+        reached = cut_lineage(reached.unionByName(step))
+        frontier = reached
+        nxt = table.select(F.col("seq").alias("j_seq"), F.col("j_seq").alias("j2"))
+        table = cut_lineage(table.join(nxt, "j_seq", "left").select("seq", F.col("j2").alias("j_seq")))
+    starts = reached.join(api.select("seq", "ts", "day"), "seq").select(
+        "commuter_id", "day", F.col("seq").alias("s_seq"), F.col("ts").alias("s_ts"))
+    same = starts.select("commuter_id", "day", "s_seq", "s_ts")
+    prev = starts.select("commuter_id", F.date_add("day", 1).alias("day"), F.col("s_ts").alias("p_ts"))
+    j = api.join(same, ["commuter_id", "day"], "left").join(prev, ["commuter_id", "day"], "left")
+    own = F.col("s_ts").isNotNull() & ((F.col("s_ts") < F.col("ts")) | ((F.col("s_ts") == F.col("ts")) & (F.col("s_seq") <= F.col("seq"))))
+    placed = j.withColumn("window_start", F.when(own, F.col("s_ts")).otherwise(F.col("p_ts")))
+    ranked = running_sums_within(placed, ["commuter_id", "window_start"], [F.col("ts").asc(), F.col("seq").asc()],
+                                 {"window_rank": F.lit(1)}, bucket=F.date_trunc("hour", "ts"))
+    return ranked.select("seq", "commuter_id", "ts", "window_start", F.col("window_rank").cast("int").alias("window_rank"))
+
+
+HOT_COMMUTER_ROWS = 2_000_000
+
+
 def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: int = TRIP_QUOTA_HOURS,
-                    opening: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+                    opening: DataFrame | None = None, partitions: int | None = None,
+                    hot_key_rows: int = HOT_COMMUTER_ROWS) -> DataFrame:
     """Flag API requests past the ``limit``-th in each commuter's quota window.
 
     A window opens at a commuter's first request and lasts ``hours``; the
@@ -202,22 +279,36 @@ def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: i
     requests count too. ``opening`` (commuter_id, window_start, window_rank)
     carries the window left open by an earlier batch.
 
-    Each window's start depends on the previous one, so this is an ordered
-    fold: requests are hash-partitioned by commuter, sorted by (commuter,
-    ts, seq) inside each partition and folded in a pandas iterator that
-    carries (commuter, window start, rank) across Arrow batches. Memory
-    stays at one batch however many requests a commuter sends.
+    Each window's start depends on the previous one. Most commuters are
+    folded in order: rows are hash-partitioned by commuter, sorted by
+    (commuter, ts, seq) and folded in a pandas iterator that carries
+    (commuter, window start, rank) across Arrow batches, so memory stays at
+    one batch. Commuters with more than ``hot_key_rows`` API requests in the
+    batch would make one task do a large share of the work; their windows
+    are found in parallel by pointer doubling instead (same result).
     """
     api = distinct_requests(requests).where(F.col("channel") == "api").select("seq", "commuter_id", "ts")
+    n = partitions or int(api.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if opening is None:
         api = api.withColumn("open_start", F.lit(None).cast("timestamp")).withColumn("open_rank", F.lit(None).cast("int"))
     else:
         api = api.join(opening.select("commuter_id", F.col("window_start").alias("open_start"),
                                       F.col("window_rank").alias("open_rank")), "commuter_id", "left")
-    n = partitions or int(api.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = api.repartition(n, "commuter_id").sortWithinPartitions("commuter_id", "ts", "seq")
+    counts = api.groupBy("commuter_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(hot_key_rows))
+    hot_ids = counts.select("commuter_id")
+    normal = api.join(hot_ids, "commuter_id", "left_anti")
     schema = "seq bigint, commuter_id string, ts timestamp, window_start timestamp, window_rank int"
-    folded = ordered.mapInPandas(_quota_fold(hours), schema)
+    folded = normal.repartition(n, "commuter_id").sortWithinPartitions("commuter_id", "ts", "seq").mapInPandas(
+        _quota_fold(hours), schema)
+    if hot_ids.limit(1).count():
+        hot = api.join(hot_ids, "commuter_id", "left_semi")
+        in_open = F.col("open_start").isNotNull() & (F.col("ts") < F.col("open_start") + F.expr(f"INTERVAL {hours} HOURS"))
+        carried = running_sums_within(hot.where(in_open), ["commuter_id"], [F.col("ts").asc(), F.col("seq").asc()],
+                                      {"_pos": F.lit(1)}, bucket=F.date_trunc("hour", "ts")).select(
+            "seq", "commuter_id", "ts", F.col("open_start").alias("window_start"),
+            (F.col("open_rank") + F.col("_pos")).cast("int").alias("window_rank"))
+        fresh = _quota_by_jumps(hot.where(~in_open).select("seq", "commuter_id", "ts"), hours)
+        folded = folded.unionByName(carried).unionByName(fresh)
     return folded.withColumn("over_quota", F.col("window_rank") > F.lit(limit))
 
 

@@ -112,3 +112,26 @@ def test_onboard_accounts(spark, base):
     assert len({r.user_id for r in ok}) == len(ok) and all(r.user_id.startswith("user_") for r in ok)
     assert all((r.commuter_id is not None) == (r.role == "commuter") for r in ok)
     assert all(r.user_id is None and r.commuter_id is None for r in rows if not r.accepted)
+
+
+def test_quota_parallel_path_equals_fold(spark, base):
+    from greenmiles.operators import trips as T
+    req = read_table(spark, base, "trip_requests")
+    fold = {r.seq: (r.window_start, r.window_rank, r.over_quota) for r in T.flag_over_quota(req, 3).collect()}
+    jumps = {r.seq: (r.window_start, r.window_rank, r.over_quota)
+             for r in T.flag_over_quota(req, 3, hot_key_rows=0).collect()}
+    assert fold == jumps
+
+
+def test_quota_parallel_path_continues_open_windows(spark, sf0001):
+    from greenmiles.operators import trips as T
+    req = read_table(spark, sf0001, "trip_requests")
+    cut = req.approxQuantile("seq", [0.5], 0.0)[0]
+    cut_ts = req.where(F.col("seq") <= cut).agg(F.max("ts")).first()[0]
+    first, second = req.where(F.col("ts") <= F.lit(cut_ts)), req.where(F.col("ts") > F.lit(cut_ts))
+    opening = T.quota_state(T.flag_over_quota(first))
+    whole = {r.seq: (r.window_start, r.window_rank) for r in T.flag_over_quota(req).collect()}
+    for hot in (T.HOT_COMMUTER_ROWS, 0):
+        later = {r.seq: (r.window_start, r.window_rank)
+                 for r in T.flag_over_quota(second, opening=opening, hot_key_rows=hot).collect()}
+        assert later == {k: whole[k] for k in later}
