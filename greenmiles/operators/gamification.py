@@ -5,6 +5,7 @@ Trips must be decoded (``co2_g`` whole grams, ``trip_date`` UTC day).
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +14,71 @@ from ..functions.numeric import grams_to_kg
 from ..functions.rules import ACTIVE_MODES, SHIELD_EVERY_DAYS, STREAK_BONUS_MIN
 from .ordering import running_sums_within
 
-_DAY_STATE = "struct<trip_day:date,streak:int,shields:int,shield_used:boolean,shield_awarded:boolean>"
-
-
-def _streak_step(acc: Column, day: Column) -> Column:
-    gap = F.datediff(day, acc["prev"])
-    first = acc["prev"].isNull()
-    has_shield = acc["shields"] > F.lit(0)
-    used = ~first & (gap > F.lit(1)) & has_shield
-    streak = (F.when(first, F.lit(1))
-              .when(gap == F.lit(1), acc["streak"] + F.lit(1))
-              .when(used, acc["streak"] + F.lit(1))
-              .otherwise(F.lit(1)))
-    awarded = (streak > acc["streak"]) & (streak % F.lit(SHIELD_EVERY_DAYS) == F.lit(0))
-    shields = acc["shields"] - F.when(used, 1).otherwise(0) + F.when(awarded, 1).otherwise(0)
-    row = F.struct(day.alias("trip_day"), streak.alias("streak"), shields.alias("shields"),
-                   used.alias("shield_used"), awarded.alias("shield_awarded"))
-    return F.struct(day.alias("prev"), streak.alias("streak"), shields.alias("shields"),
-                    F.array_append(acc["out"], row).alias("out"))
+STREAK_SCHEMA = ("commuter_id string, trip_day date, streak int, shields int, shield_used boolean, "
+                 "shield_awarded boolean")
+
+
+def _streak_fold(batches):
+    """Ordered fold over (commuter, day) rows; opening state rides on each row."""
+    current = None
+    prev = streak = shields = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        out = {k: [] for k in ("streak", "shields", "shield_used", "shield_awarded")}
+        cols = zip(pdf["commuter_id"].tolist(), pdf["trip_day"].tolist(), pdf["open_day"].tolist(),
+                   pdf["open_streak"].tolist(), pdf["open_shields"].tolist())
+        for cid, day, open_day, open_streak, open_shields in cols:
+            if cid != current:
+                current = cid
+                prev = open_day if open_day is not None and not pd.isna(open_day) else None
+                streak, shields = int(open_streak), int(open_shields)
+            used = False
+            if prev is None:
+                new = 1
+            else:
+                gap = (day - prev).days
+                if gap == 0:
+                    new = streak
+                elif gap == 1:
+                    new = streak + 1
+                elif gap > 1 and shields > 0:
+                    new, used = streak + 1, True
+                else:
+                    new = 1
+            awarded = new > streak and new % SHIELD_EVERY_DAYS == 0
+            shields = shields - (1 if used else 0) + (1 if awarded else 0)
+            streak, prev = new, day
+            out["streak"].append(streak)
+            out["shields"].append(shields)
+            out["shield_used"].append(used)
+            out["shield_awarded"].append(awarded)
+        yield pd.DataFrame({"commuter_id": pdf["commuter_id"].values, "trip_day": pdf["trip_day"].values,
+                            "streak": pd.array(out["streak"], dtype="int32"),
+                            "shields": pd.array(out["shields"], dtype="int32"),
+                            "shield_used": out["shield_used"], "shield_awarded": out["shield_awarded"]})
+
+
+def streak_fold(days: DataFrame, opening: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Fold distinct (commuter_id, trip_day) rows in day order into streak state.
+
+    ``opening`` (commuter_id, open_day, open_streak, open_shields) is the
+    stored state to continue from; without it every commuter starts with no
+    earlier day, streak 0 and no shields. A day equal to the opening day
+    keeps the streak; an earlier one (a late trip) resets it to 1. Rows are
+    hash-partitioned by commuter and sorted by day inside each partition,
+    so the fold streams and keeps one commuter's state at a time.
+    """
+    if opening is None:
+        rows = days.select("commuter_id", "trip_day", F.lit(None).cast("date").alias("open_day"),
+                           F.lit(0).alias("open_streak"), F.lit(0).alias("open_shields"))
+    else:
+        rows = days.join(opening, "commuter_id", "left").select(
+            "commuter_id", "trip_day", "open_day", F.coalesce("open_streak", F.lit(0)).alias("open_streak"),
+            F.coalesce("open_shields", F.lit(0)).alias("open_shields"))
+    n = partitions or int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartition(n, "commuter_id").sortWithinPartitions("commuter_id", "trip_day")
+    return ordered.mapInPandas(_streak_fold, STREAK_SCHEMA)
 
 
 def compute_streaks(trips: DataFrame) -> DataFrame:
@@ -41,15 +89,11 @@ def compute_streaks(trips: DataFrame) -> DataFrame:
     A shield is awarded when the streak rises to a multiple of 7. Shields
     feed back into the streak, so this is a fold, not a gaps-and-islands
     window. Trips collapse to distinct (commuter, day) before the shuffle,
-    and the folded list per commuter has one entry per active day, so its
-    size is bounded by the calendar, not by how many trips a commuter logs.
+    so the fold sees one row per active day however many trips a commuter
+    logs.
     """
-    days = trips.select("commuter_id", F.col("trip_date").alias("d")).distinct()
-    per = days.groupBy("commuter_id").agg(F.array_sort(F.collect_list("d")).alias("days"))
-    init = F.struct(F.lit(None).cast("date").alias("prev"), F.lit(0).alias("streak"),
-                    F.lit(0).alias("shields"), F.array().cast(f"array<{_DAY_STATE}>").alias("out"))
-    folded = per.select("commuter_id", F.aggregate("days", init, _streak_step)["out"].alias("out"))
-    return folded.select("commuter_id", F.inline("out"))
+    days = trips.select("commuter_id", F.col("trip_date").alias("trip_day")).distinct()
+    return streak_fold(days)
 
 
 def points_for(grams: Column, mode: Column, streak: Column, photo: Column) -> Column:

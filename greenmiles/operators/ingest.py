@@ -19,7 +19,7 @@ from ..functions.numeric import grams_to_kg, kg_to_grams, scaled_round_half_up
 from ..functions.rules import TRIP_QUOTA_HOURS, TRIP_QUOTA_LIMIT
 from ..session import cut_lineage
 from ..sources.tables import distinct_requests
-from .gamification import points_for
+from .gamification import points_for, streak_fold
 from .ordering import running_sums_within
 from .trips import (
     _leg_grams, duplicate_fold, flag_over_quota, ledger_id_for, request_modes, shape_reason, trip_id_for,
@@ -71,30 +71,6 @@ def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
     return c.withColumn("open_day", F.coalesce("_last", F.to_date("_newest"))).drop("_last", "_newest")
 
 
-def _streak_fold_from(days: DataFrame, state: DataFrame) -> DataFrame:
-    """Fold new trip days onto the stored streak state; one row per (commuter, day)."""
-    per = days.groupBy("commuter_id").agg(F.array_sort(F.collect_list("trip_day")).alias("days")).join(
-        state.select("commuter_id", "open_day", "open_streak", "open_shields"), "commuter_id")
-    row_t = "struct<trip_day:date,streak:int,shields:int,shield_used:boolean,shield_awarded:boolean>"
-    init = F.struct(F.col("open_day").alias("prev"), F.col("open_streak").alias("streak"),
-                    F.col("open_shields").alias("shields"), F.array().cast(f"array<{row_t}>").alias("out"))
-
-    def step(acc, day):
-        gap = F.datediff(day, acc["prev"])
-        first = acc["prev"].isNull()
-        used = ~first & (gap > F.lit(1)) & (acc["shields"] > F.lit(0))
-        streak = (F.when(first, F.lit(1)).when(gap == F.lit(0), acc["streak"])
-                  .when((gap == F.lit(1)) | used, acc["streak"] + F.lit(1)).otherwise(F.lit(1)))
-        awarded = (streak > acc["streak"]) & (streak % F.lit(7) == F.lit(0))
-        shields = acc["shields"] - F.when(used, 1).otherwise(0) + F.when(awarded, 1).otherwise(0)
-        row = F.struct(day.alias("trip_day"), streak.alias("streak"), shields.alias("shields"),
-                       used.alias("shield_used"), awarded.alias("shield_awarded"))
-        return F.struct(day.alias("prev"), streak.alias("streak"), shields.alias("shields"),
-                        F.array_append(acc["out"], row).alias("out"))
-
-    return per.select("commuter_id", F.inline(F.aggregate("days", init, step)["out"]))
-
-
 def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFrame,
                  quota_limit: int = TRIP_QUOTA_LIMIT, quota_hours: int = TRIP_QUOTA_HOURS,
                  quota_opening: DataFrame | None = None, id_namespace: int = 0) -> DataFrame:
@@ -131,7 +107,7 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     r = cut_lineage(r.withColumn("accepted", F.col("reject_reason").isNull()))
     acc = r.where("accepted").withColumns(shape)
     days = acc.select("commuter_id", "trip_day").distinct()
-    streaks = _streak_fold_from(days, state)
+    streaks = streak_fold(days, state.select("commuter_id", "open_day", "open_streak", "open_shields"))
     first_of_day = acc.groupBy("commuter_id", "trip_day").agg(F.min(F.struct("ts", "seq"))["seq"].alias("_first"))
     acc = acc.join(streaks, ["commuter_id", "trip_day"]).join(first_of_day, ["commuter_id", "trip_day"])
     is_first = F.col("seq") == F.col("_first")
