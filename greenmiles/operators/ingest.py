@@ -90,7 +90,7 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     another source (chat messages).
     """
     reqs = distinct_requests(requests)
-    quota = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening).select("seq", "over_quota")
+    quota = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening, distinct=True).select("seq", "over_quota")
     state = _opening_state(commuters, stored_trips)
     r = reqs.join(quota, "seq", "left").join(state, "commuter_id", "left")
     shape = _trip_shape(F.col("legs"), F.col("mode"), F.col("distance_km"))

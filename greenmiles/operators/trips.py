@@ -271,7 +271,7 @@ HOT_COMMUTER_ROWS = 2_000_000
 
 def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: int = TRIP_QUOTA_HOURS,
                     opening: DataFrame | None = None, partitions: int | None = None,
-                    hot_key_rows: int = HOT_COMMUTER_ROWS) -> DataFrame:
+                    hot_key_rows: int = HOT_COMMUTER_ROWS, distinct: bool = False) -> DataFrame:
     """Flag API requests past the ``limit``-th in each commuter's quota window.
 
     A window opens at a commuter's first request and lasts ``hours``; the
@@ -286,8 +286,10 @@ def flag_over_quota(requests: DataFrame, limit: int = TRIP_QUOTA_LIMIT, hours: i
     one batch. Commuters with more than ``hot_key_rows`` API requests in the
     batch would make one task do a large share of the work; their windows
     are found in parallel by pointer doubling instead (same result).
+    ``distinct=True`` says the requests already have one row per seq.
     """
-    api = distinct_requests(requests).where(F.col("channel") == "api").select("seq", "commuter_id", "ts")
+    once = requests if distinct else distinct_requests(requests)
+    api = once.where(F.col("channel") == "api").select("seq", "commuter_id", "ts")
     n = partitions or int(api.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if opening is None:
         api = api.withColumn("open_start", F.lit(None).cast("timestamp")).withColumn("open_rank", F.lit(None).cast("int"))
