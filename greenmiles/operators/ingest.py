@@ -55,9 +55,11 @@ def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
     """Per commuter: active flag, home city, totals in grams, streak state and stored badge.
 
     The last trip day falls back to the newest stored trip when the
-    snapshot has none.
+    snapshot has none; only those commuters' history is aggregated.
     """
-    newest = stored_trips.groupBy("commuter_id").agg(F.max("created_at").alias("_newest"))
+    missing = commuters.where(F.col("last_trip_day").isNull()).select(F.col("id").alias("commuter_id"))
+    newest = stored_trips.join(missing, "commuter_id", "left_semi").groupBy("commuter_id").agg(
+        F.max("created_at").alias("_newest"))
     c = commuters.select(
         F.col("id").alias("commuter_id"), F.coalesce("is_active", F.lit(True)).alias("active"),
         F.col("city").alias("home_city"),
@@ -101,7 +103,10 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
         "city", F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("home_city")).otherwise(F.col("city")))
     cand = r.where(F.col("_reason").isNull()).select(
         "commuter_id", "trip_day", "ts", "seq", "channel", request_modes(F.col("legs"), F.col("mode")).alias("modes"))
-    dups = duplicate_fold(cand, stored_trips).select("seq", "duplicate")
+    touched = cand.select("commuter_id", F.col("trip_day").alias("_day")).distinct()
+    same_days = stored_trips.join(touched, (stored_trips["commuter_id"] == touched["commuter_id"])
+                                  & (F.to_date(stored_trips["created_at"]) == touched["_day"]), "left_semi")
+    dups = duplicate_fold(cand, same_days).select("seq", "duplicate")
     r = r.join(dups, "seq", "left").withColumn(
         "reject_reason", F.coalesce(F.col("_reason"), F.when(F.col("duplicate"), F.lit("duplicate"))))
     r = cut_lineage(r.withColumn("accepted", F.col("reject_reason").isNull()))
