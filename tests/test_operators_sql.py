@@ -52,3 +52,64 @@ def test_reward_stock_matches_serial_model(spark, sf001):
     _, stock = models.settle(sf001)
     got = {r.id: r.stock for r in wallet_jobs.reward_stock(spark, sf001).collect()}
     assert got == stock
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_decode_stored_trips_matches_reference_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(trip_jobs.decode_stored_trips(spark, base), duck(base), sql_for("decode_stored_trips"))
+
+
+def test_decode_tolerates_bad_legs_and_old_files(spark, tmp_path):
+    import datetime as dt
+    from greenmiles.sources.tables import decode_trips, load_commuter_state
+    from .helpers import frame
+    rows = [dict(id=f"t{i}", commuter_id="c", mode="bus", distance_km=1.0, co2_saved_kg=0.089,
+                 created_at=dt.datetime(2026, 1, 1), trip_legs=legs) for i, legs in
+            enumerate([None, "", "not json", '[{"mode":"bus","distance_km":1.0,"co2_saved_kg":0.089}]'])]
+    got = {r.id: r.legs for r in decode_trips(frame(spark, "trips", rows)).collect()}
+    assert got["t0"] is None and got["t1"] is None and got["t2"] is None
+    assert got["t3"][0].mode == "bus"
+    old = spark.createDataFrame([("com_x", "user_x", dt.datetime(2024, 1, 1))], "id string, user_id string, created_at timestamp")
+    old.write.parquet(str(tmp_path / "commuters.parquet"))
+    r = load_commuter_state(spark, str(tmp_path)).first()
+    assert (r.is_active, r.streak_freeze_count, r.notify_enabled, r.notify_hour, r.streak_shields) == (True, 0, True, 8, 0)
+
+
+def test_stamp_ledger_ids_are_unique_and_stable(spark, sf001, sf0001):
+    import re
+    full = {r.seq: r for r in trip_jobs.stamp_ledger(spark, sf001).collect()}
+    assert len({r.trip_id for r in full.values()}) == len({r.ledger_id for r in full.values()}) == len(full)
+    assert len({r.tx_hash for r in full.values()}) == len(full)
+    assert all(re.fullmatch(r"trip_[0-9a-f]{16}", r.trip_id) and re.fullmatch(r"tx_[0-9a-f]{16}", r.ledger_id)
+               and re.fullmatch(r"[0-9a-f]{64}", r.tx_hash) for r in full.values())
+    again = {r.seq: r for r in trip_jobs.stamp_ledger(spark, sf001).collect()}
+    assert again == full
+
+
+def test_points_ledger_matches_model(spark, odd):
+    from . import models
+    settled, _ = models.settle(odd)
+    wallet = models.table(odd, "wallet_requests").drop_duplicates("seq").set_index("seq")
+    got = {(r.source, r.ref_id): (r.commuter_id, r.amount, r.reason) for r in wallet_jobs.points_ledger(spark, odd).collect()}
+    trips = models.table(odd, "trips")
+    want = {("trip", t["id"]): (t["commuter_id"], int(t["points_earned"] or 0), "Logged trip: " + t["mode"])
+            for t in trips.to_dict("records")}
+    for seq, (ok, _, debit, _, _) in settled.items():
+        if ok:
+            w = wallet.loc[seq]
+            reason = "Redeemed: " + w["reward_type"] if w["kind"] == "redeem" else "Purchased Streak Freeze"
+            want[(w["kind"], str(seq))] = (w["commuter_id"], -debit, reason)
+    assert got == want
+
+
+def test_wallet_summary_lists(spark, sf001):
+    rows = wallet_jobs.wallet_summary(spark, sf001).collect()
+    for r in rows:
+        assert len(r.recent_movements) <= 20
+        ts = [m.ts for m in r.recent_movements]
+        assert ts == sorted(ts, reverse=True)
+        red = [x.ts for x in r.redemptions]
+        assert red == sorted(red, reverse=True)
+    accepted = wallet_jobs.settle_wallet(spark, sf001).where("accepted and kind = 'redeem'").count()
+    assert sum(len(r.redemptions) for r in rows) <= accepted
