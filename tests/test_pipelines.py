@@ -167,3 +167,37 @@ def test_audit_csv_round_trip(spark, sf0001):
     back = spark.read.option("header", True).csv(path)
     assert back.count() == report_jobs.trip_audit(spark, sf0001).count()
     assert "CO2 Saved (kg)" in back.columns
+
+
+def _staged(src_base, table, parts, by):
+    """Files of ``table`` in event-time order, written one by one into a fresh folder."""
+    df = pq.read_table(os.path.join(src_base, f"{table}.parquet")).to_pandas()
+    df = df.sort_values([by] + (["seq"] if "seq" in df else ["id"])).reset_index(drop=True)
+    chunks = [df.iloc[i * len(df) // parts:(i + 1) * len(df) // parts] for i in range(parts)]
+    folder = _tmp(f"{table}-staged")
+
+    def add(i):
+        chunks[i].to_parquet(os.path.join(folder, f"{table}_{i}.parquet"), index=False)
+    return folder, add
+
+
+def test_live_counter_restart_does_not_double_count(spark, sf0001):
+    folder, add = _staged(sf0001, "trips", 3, "created_at")
+    root = _tmp("counter-restart")
+    add(0)
+    add(1)
+    stream_jobs.live_counter(spark, folder, root, max_files=1)
+    add(2)
+    got = stream_jobs.live_counter(spark, folder, root, max_files=1)
+    assert spark_rows(got) == spark_rows(report_jobs.day_counter(spark, sf0001).where("trips > 0"))
+
+
+def test_stream_validate_restart_keeps_each_request_once(spark, sf0001):
+    folder, add = _staged(sf0001, "trip_requests", 3, "ts")
+    root = _tmp("validate-restart")
+    add(0)
+    stream_jobs.stream_validate_requests(spark, folder, root, max_files=1, state_base=sf0001)
+    add(1)
+    add(2)
+    got = stream_jobs.stream_validate_requests(spark, folder, root, max_files=1, state_base=sf0001)
+    assert spark_rows(got) == spark_rows(trip_jobs.validate_trips(spark, sf0001))
