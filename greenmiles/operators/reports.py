@@ -343,15 +343,25 @@ def _commuter_range_rows(trips: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.max_by("mode", F.struct("created_at", "id")).alias("latest_mode"))
 
 
-def team_leaderboard(trips: DataFrame, commuters: DataFrame, users: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Every commuter with trips in range, per employer and time range, ranked by CO2."""
+def team_leaderboard(trips: DataFrame, commuters: DataFrame, users: DataFrame, as_of: dt.datetime,
+                     sort: str = "co2") -> DataFrame:
+    """Every commuter with trips in range, per employer and time range, ranked by CO2.
+
+    ``sort`` re-ranks the same rows: 'co2' (most grams first), 'points'
+    (most points first) or 'name' (alphabetical); ties go to the commuter id.
+    """
     rows = _commuter_range_rows(trips, as_of)
     people = commuters.where(F.col("employer_id").isNotNull()).select(
         F.col("id").alias("commuter_id"), "employer_id", "badge", "user_id").join(
         users.select(F.col("id").alias("user_id"), "name"), "user_id")
     joined = rows.join(people, "commuter_id")
-    ranked = position_within(joined, ["employer_id", "time_range"], [F.col("g").desc(), F.col("commuter_id").asc()],
-                             bucket=-F.col("g"), out="rank")
+    order = {
+        "co2": ([F.col("g").desc(), F.col("commuter_id").asc()], -F.col("g")),
+        "points": ([F.col("points").desc(), F.col("commuter_id").asc()], -F.col("points")),
+        "name": ([F.col("name").asc_nulls_last(), F.col("commuter_id").asc()], None),
+    }
+    cols, bucket = order[sort]
+    ranked = position_within(joined, ["employer_id", "time_range"], cols, bucket=bucket, out="rank")
     return ranked.select(
         "employer_id", "time_range", F.col("rank").cast("int").alias("rank"), "commuter_id", "name",
         F.col("latest_mode").alias("mode"), _kg(F.col("g")).alias("co2_saved_kg"), "points", "badge")

@@ -48,8 +48,8 @@ def employer_modal_share(spark: SparkSession, base: str, as_of: dt.datetime = AS
     return R.employer_modal_share(_t(spark, base), _c(spark, base), read_table(spark, base, "employers"), as_of)
 
 
-def team_leaderboard(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    return R.team_leaderboard(_t(spark, base), _c(spark, base), read_table(spark, base, "users"), as_of)
+def team_leaderboard(spark: SparkSession, base: str, as_of: dt.datetime = AS_OF, sort: str = "co2") -> DataFrame:
+    return R.team_leaderboard(_t(spark, base), _c(spark, base), read_table(spark, base, "users"), as_of, sort)
 
 
 def trip_audit(spark: SparkSession, base: str) -> DataFrame:

@@ -120,3 +120,25 @@ def read_message_log(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     else:
         raw = spark.read.schema(SCHEMAS["messages"]).format(fmt).load(path)
     return normalise_messages(raw)
+
+
+STORED_TABLES = ("users", "commuters", "employers", "trips", "tx_ledger", "reward_catalog", "challenges")
+REQUEST_TABLES = ("trip_requests", "messages", "wallet_requests", "signups", "setting_updates")
+
+
+def load_tables(spark: SparkSession, base: str, fmt: str = "parquet",
+                names: tuple[str, ...] = STORED_TABLES + REQUEST_TABLES) -> dict[str, DataFrame]:
+    """Typed scans of the tables under ``base`` that exist, keyed by name.
+
+    Commuters and trips come decoded (defaults, last trip day, legs, grams,
+    UTC day); messages come normalised; the rest as declared.
+    """
+    from ..sources.sinks import path_exists
+    out = {}
+    for name in names:
+        if not path_exists(spark, table_path(base, name, fmt)):
+            continue
+        raw = read_table(spark, base, name, fmt)
+        out[name] = {"commuters": decode_commuters, "trips": decode_trips,
+                     "messages": normalise_messages}.get(name, lambda df: df)(raw)
+    return out

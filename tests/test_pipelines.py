@@ -201,3 +201,29 @@ def test_stream_validate_restart_keeps_each_request_once(spark, sf0001):
     add(2)
     got = stream_jobs.stream_validate_requests(spark, folder, root, max_files=1, state_base=sf0001)
     assert spark_rows(got) == spark_rows(trip_jobs.validate_trips(spark, sf0001))
+
+
+def test_chat_funnel_counts_every_message(spark, sf0001):
+    rows = chat_jobs.chat_funnel(spark, sf0001).collect()
+    n = read_table(spark, sf0001, "messages").select("seq").distinct().count()
+    assert sum(r.messages for r in rows) == n
+    assert all(sum(r.by_intent.values()) == r.messages for r in rows)
+
+
+def test_team_leaderboard_resorts(spark, sf0001):
+    by_points = report_jobs.team_leaderboard(spark, sf0001, sort="points").collect()
+    groups = {}
+    for r in by_points:
+        groups.setdefault((r.employer_id, r.time_range), []).append(r)
+    for rows in groups.values():
+        rows.sort(key=lambda r: r.rank)
+        assert [r.points for r in rows] == sorted((r.points for r in rows), reverse=True)
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_load_tables_types_everything(spark, odd):
+    from greenmiles.sources.tables import load_tables
+    t = load_tables(spark, odd)
+    assert {"trips", "commuters", "messages", "trip_requests"} <= set(t)
+    assert "co2_g" in t["trips"].columns and "last_trip_day" in t["commuters"].columns
+    assert "phone" in t["messages"].columns
