@@ -39,6 +39,12 @@ def build_session(master: str | None = None, app_name: str = "greenmiles",
     return spark
 
 
+def require_utc(spark: SparkSession) -> None:
+    """Days, hours and week labels are UTC; pin the session time zone before planning."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints, stream state and written tables.
 

@@ -9,6 +9,7 @@ from ..functions.dates import leading_date, utc_day
 from ..functions.numeric import kg_to_grams
 from ..functions.rules import DEFAULT_NOTIFY_HOUR
 from ..functions.text import chat_text, leading_int, phone_from_sender
+from ..session import require_utc
 from .schemas import SCHEMAS, STORED_LEGS
 
 
@@ -20,8 +21,10 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
     """Scan ``<base>/<name>.<fmt>`` with the table's declared schema.
 
     Columns missing from older files come back as nulls, which the decoders
-    below turn into their defaults.
+    below turn into their defaults. The session is pinned to UTC, which all
+    day and hour buckets assume.
     """
+    require_utc(spark)
     reader = spark.read.schema(SCHEMAS[name])
     path = table_path(base, name, fmt)
     if fmt == "parquet":
