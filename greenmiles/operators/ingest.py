@@ -81,9 +81,9 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     ``trip_number`` is the trip's position among the commuter's accepted
     trips of this batch; all other fields continue from the opening state.
 
-    The admitted requests and the result are checkpointed: the result is
-    read several times (trips, ledger, points, snapshot) and must be the
-    same each time.
+    The admitted requests, the duplicate flags and the result are
+    checkpointed: each is read several times (the result by trips, ledger,
+    points and snapshot) and must be the same each time.
 
     ``commuters`` is the decoded snapshot, ``stored_trips`` the raw stored
     trips (for the day's modes and the last-trip fallback),
@@ -99,17 +99,17 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     first_reason = (F.when(F.coalesce("over_quota", F.lit(False)), F.lit("over_quota"))
                     .when(F.col("active").isNull() | ~F.col("active"), F.lit("inactive_or_unknown"))
                     .otherwise(shape_reason(F.col("legs"), F.col("mode"), F.col("distance_km"))))
-    r = r.withColumn("_reason", first_reason).withColumn("trip_day", F.to_date("ts")).withColumn(
-        "city", F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("home_city")).otherwise(F.col("city")))
+    r = cut_lineage(r.withColumn("_reason", first_reason).withColumn("trip_day", F.to_date("ts")).withColumn(
+        "city", F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("home_city")).otherwise(F.col("city"))))
     cand = r.where(F.col("_reason").isNull()).select(
         "commuter_id", "trip_day", "ts", "seq", "channel", request_modes(F.col("legs"), F.col("mode")).alias("modes"))
     touched = cand.select("commuter_id", F.col("trip_day").alias("_day")).distinct()
     same_days = stored_trips.join(touched, (stored_trips["commuter_id"] == touched["commuter_id"])
                                   & (F.to_date(stored_trips["created_at"]) == touched["_day"]), "left_semi")
-    dups = duplicate_fold(cand, same_days).select("seq", "duplicate")
+    dups = cut_lineage(duplicate_fold(cand, same_days).select("seq", "duplicate"))
     r = r.join(dups, "seq", "left").withColumn(
         "reject_reason", F.coalesce(F.col("_reason"), F.when(F.col("duplicate"), F.lit("duplicate"))))
-    r = cut_lineage(r.withColumn("accepted", F.col("reject_reason").isNull()))
+    r = r.withColumn("accepted", F.col("reject_reason").isNull())
     acc = r.where("accepted").withColumns(shape)
     days = acc.select("commuter_id", "trip_day").distinct()
     streaks = streak_fold(days, state.select("commuter_id", "open_day", "open_streak", "open_shields"))
