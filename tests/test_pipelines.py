@@ -227,3 +227,10 @@ def test_load_tables_types_everything(spark, odd):
     assert {"trips", "commuters", "messages", "trip_requests"} <= set(t)
     assert "co2_g" in t["trips"].columns and "last_trip_day" in t["commuters"].columns
     assert "phone" in t["messages"].columns
+
+
+@pytest.mark.parametrize("name", ["stream_validate_requests", "stream_carbon_log", "live_counter"])
+def test_streams_match_reference_sql(spark, sf001, name):
+    from greenmiles.plans.reference_sql import sql_for
+    from .conftest import assert_same, duck
+    assert_same(getattr(stream_jobs, name)(spark, sf001), duck(sf001), sql_for(name))
