@@ -197,13 +197,16 @@ def replay_late_requests(spark: SparkSession, base: str, split_seq_quantile: flo
     r2 = I.ingest_trips(second.join(late, "commuter_id", "left_anti"), decode_commuters(snap1), stored1,
                         quota_opening=opening)
     batch_snapshot = cut_lineage(I.next_snapshot(snap1, r2))
-    batch_wallets = cut_lineage(W.settle(wallet, decode_commuters(batch_snapshot), catalog))
+    # Fold groups are single commuters or one employer's contenders, so none
+    # straddles the affected scope: requests outside it settle as in the batch run.
+    scope = cut_lineage(_wallet_scope(wallet, commuters, late))
+    outside = wallet.join(scope.select("seq"), "seq", "left_anti")
+    batch_wallets = W.settle(outside, decode_commuters(batch_snapshot), catalog)
     replayed = I.ingest_trips(reqs.join(late, "commuter_id", "left_semi"), commuters, stored)
     final_results = cut_lineage(r1.join(late, "commuter_id", "left_anti").unionByName(r2).unionByName(replayed))
     snapshot = cut_lineage(I.next_snapshot(raw, final_results))
-    scope = _wallet_scope(wallet, commuters, late)
     resettled = W.settle(scope, decode_commuters(snapshot), catalog)
-    wallets = batch_wallets.join(resettled.select("seq"), "seq", "left_anti").unionByName(resettled)
+    wallets = batch_wallets.unionByName(resettled)
     return final_state(snapshot, wallets)
 
 

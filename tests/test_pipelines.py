@@ -107,14 +107,15 @@ def test_upsert_carbon_log_converges(spark, sf0001):
     assert spark_rows(again) == spark_rows(want)
 
 
-def test_replay_late_requests_equals_in_order_run(spark, sf0001):
+def test_replay_late_requests_equals_in_order_run(spark, sf001):
+    # sf0.01 has commuters with requests that arrive after newer ones, so the replay path runs.
     from greenmiles.operators import wallet as W
-    final = trip_jobs.replay_late_requests(spark, sf0001)
-    raw = read_table(spark, sf0001, "commuters")
-    in_order = I.next_snapshot(raw, trip_jobs.ingest_trips(spark, sf0001))
+    final = trip_jobs.replay_late_requests(spark, sf001)
+    raw = read_table(spark, sf001, "commuters")
+    in_order = I.next_snapshot(raw, trip_jobs.ingest_trips(spark, sf001))
     from greenmiles.sources.tables import decode_commuters
-    settled = W.settle(read_table(spark, sf0001, "wallet_requests"), decode_commuters(in_order),
-                       read_table(spark, sf0001, "reward_catalog"))
+    settled = W.settle(read_table(spark, sf001, "wallet_requests"), decode_commuters(in_order),
+                       read_table(spark, sf001, "reward_catalog"))
     assert spark_rows(final) == spark_rows(trip_jobs.final_state(in_order, settled))
 
 
