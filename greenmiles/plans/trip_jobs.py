@@ -49,8 +49,14 @@ def project_monthly(spark: SparkSession, base: str) -> DataFrame:
     return T.project_monthly(read_table(spark, base, "trip_requests"))
 
 
-def stamp_ledger(spark: SparkSession, base: str) -> DataFrame:
-    return T.stamp_ledger(read_table(spark, base, "trip_requests")).drop("ts")
+def stamp_ledger(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Ids and hashes for every request; the ledger rows are appended to ``<out_root>/tx_ledger``."""
+    root = out_root or run_dir(spark, "stamped")
+    stamped = T.stamp_ledger(read_table(spark, base, "trip_requests"))
+    stamped.write.mode("overwrite").parquet(f"{root}/stamped")
+    written = spark.read.parquet(f"{root}/stamped")
+    T.ledger_rows(written).write.mode("append").parquet(f"{root}/tx_ledger")
+    return written.drop("ts")
 
 
 def compute_streaks(spark: SparkSession, base: str) -> DataFrame:
