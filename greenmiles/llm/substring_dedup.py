@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StructType
 
-from ..session import run_dir
+from .storage import discard, store
 from .words import byte_slices, split_words, word_hashes
 
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 20
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 RUN = "doc_id long, row long, start int, windows int, anchor long, region long"
 
@@ -70,7 +70,7 @@ def anchored_windows(words: np.ndarray, first: np.ndarray, length: int) -> tuple
 
 
 def find_runs(docs: DataFrame, length: int) -> DataFrame:
-    """The runs of all documents, stored."""
+    """The runs of windows with the same anchor in all documents."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,9 +86,7 @@ def find_runs(docs: DataFrame, length: int) -> DataFrame:
                      pa.array(anchor.view(np.int64)), pa.array(region.view(np.int64))],
                     ["doc_id", "row", "start", "windows", "anchor", "region"])
 
-    path = run_dir(docs.sparkSession, "anchored-windows")
-    docs.select("doc_id", "row", "text").mapInArrow(find, RUN).write.parquet(path)
-    return docs.sparkSession.read.schema(RUN).parquet(path)
+    return docs.select("doc_id", "row", "text").mapInArrow(find, RUN)
 
 
 def window_hashes(length: int):
@@ -132,29 +130,29 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``row`` and ``spans`` of words in windows that also start in a document with a smaller doc_id."""
-    runs = find_runs(docs, length)
-    # one run for each distinct region: the one in the smallest document
-    regions = runs.groupBy("anchor", "region").agg(
-        F.min(F.struct("doc_id", "row", "start", "windows")).alias("least"))
-    path = run_dir(docs.sparkSession, "regions")
-    regions.write.parquet(path)
-    regions = docs.sparkSession.read.schema(regions.schema).parquet(path)
-    copied = runs.join(regions.select("anchor", "region", F.col("least.doc_id").alias("least")), ["anchor", "region"]).filter(
-        "least < doc_id").select("doc_id", "row", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    # an anchor in unlike regions: their windows may still be shared in part
-    unlike = regions.groupBy("anchor").count().filter("count > 1").select("anchor")
-    edges = regions.join(unlike, "anchor", "left_semi").select("least.*").groupBy("doc_id", "row").agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
-    windows = (docs.join(edges, ["doc_id", "row"]).dropDuplicates(["doc_id", "row"])
-               .select("doc_id", "row", F.explode(window_hashes(length)("text", "runs")).alias("w"))
-               .select("doc_id", "row", "w.*"))
-    path = run_dir(docs.sparkSession, "edge-windows")
-    windows.write.parquet(path)
-    windows = docs.sparkSession.read.schema("doc_id long, row long, start int, window long").parquet(path)
+    every, path = store(find_runs(docs, length), "anchored-windows")
+    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
+    runs, _ = store(every.join(shared.select("anchor"), "anchor", "left_semi"), "shared-anchors")
+    discard(docs.sparkSession, path)
+
+    # all windows around an anchor at once: they go if a smaller document has the same words there
+    regions = runs.groupBy("anchor", "region").agg(F.min("doc_id").alias("least"))
+    runs = runs.join(regions, ["anchor", "region"])
+    copied = runs.filter("least < doc_id").select(
+        "doc_id", "row", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+
+    # around an anchor with unlike surroundings single windows may still be shared
+    unlike = regions.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    edges = (runs.filter("least = doc_id").join(unlike.select("anchor"), "anchor", "left_semi")
+             .groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
+    windows, _ = store(
+        docs.join(edges, ["doc_id", "row"]).dropDuplicates(["doc_id", "row"])
+        .select("doc_id", "row", F.explode(window_hashes(length)("text", "runs")).alias("w"))
+        .select("doc_id", "row", "w.*"), "edge-windows")
     least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    shared = windows.join(least, "window").filter("least < doc_id").select(
+    single = windows.join(least, "window").filter("least < doc_id").select(
         "doc_id", "row", "start", (F.col("start") + length).alias("end"))
-    return copied.unionByName(shared).groupBy("doc_id", "row").agg(
+    return copied.unionByName(single).groupBy("doc_id", "row").agg(
         F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
