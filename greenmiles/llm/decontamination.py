@@ -24,7 +24,7 @@ from .words import ALPHANUMERIC, byte_slices, split_words, word_hashes
 INDEX = "shard long, term long, positions array<int>, doc_ids array<long>"
 MATCH = "shard long, doc int, item_ids array<string>, near_ids array<string>, spans array<struct<start:int,end:int>>"
 #: Texts of a shard in bytes; positions are 32-bit and a shard is searched by one task.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 #: Test items searched together; a block is all that a task holds of the test set.
 BLOCK_ITEMS = 5_000
 
