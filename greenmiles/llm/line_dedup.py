@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
+from .storage import store
 
 SPACE = " \t\n\x0b\x0c\r"
 KEY = ["high", "low"]
@@ -100,7 +101,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
     runs = LineRuns(spark)
     for k in range(batches):
         runs.add(keys.filter(F.col("batch") == k).select(*KEY, "doc_id").distinct())
-    repeated = runs.rows().filter(F.col("n_docs") >= min_docs).select(*KEY, "keeper")
+    # stored, so that Spark can split the join of a line that very many documents hold
+    repeated, _ = store(runs.rows().filter(F.col("n_docs") >= min_docs).select(*KEY, "keeper"), "repeated-lines")
     lost = (keys.join(repeated, KEY).filter("doc_id != keeper").groupBy("doc_id", "_row")
             .agg(F.array_sort(F.collect_set("at")).alias("_lost")))
 

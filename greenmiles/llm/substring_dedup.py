@@ -129,27 +129,33 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``row`` and ``spans`` of words in windows that also start in a document with a smaller doc_id."""
+    """``doc_id``, ``row`` and ``spans`` of words in windows that also start in a document with a smaller doc_id.
+
+    Tables of hashes are stored before they are joined: only then can Spark
+    split the join of a hash that very many documents hold.
+    """
     every, path = store(find_runs(docs, length), "anchored-windows")
-    shared = every.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
-    runs, _ = store(every.join(shared.select("anchor"), "anchor", "left_semi"), "shared-anchors")
+    shared, _ = store(every.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                      .filter("least < most").select("anchor"), "shared-anchors")
+    runs, _ = store(every.join(shared, "anchor", "left_semi"), "shared-windows")
     discard(docs.sparkSession, path)
 
     # all windows around an anchor at once: they go if a smaller document has the same words there
-    regions = runs.groupBy("anchor", "region").agg(F.min("doc_id").alias("least"))
+    regions, _ = store(runs.groupBy("anchor", "region").agg(F.min("doc_id").alias("least")), "regions")
     runs = runs.join(regions, ["anchor", "region"])
     copied = runs.filter("least < doc_id").select(
         "doc_id", "row", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
     # around an anchor with unlike surroundings single windows may still be shared
-    unlike = regions.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1")
+    unlike, _ = store(regions.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"), "unlike-anchors")
     edges = (runs.filter("least = doc_id").join(unlike.select("anchor"), "anchor", "left_semi")
              .groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
     windows, _ = store(
         docs.join(edges, ["doc_id", "row"]).dropDuplicates(["doc_id", "row"])
         .select("doc_id", "row", F.explode(window_hashes(length)("text", "runs")).alias("w"))
         .select("doc_id", "row", "w.*"), "edge-windows")
-    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).filter("least < most")
+    least, _ = store(windows.groupBy("window").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
+                     .filter("least < most").select("window", "least"), "shared-edges")
     single = windows.join(least, "window").filter("least < doc_id").select(
         "doc_id", "row", "start", (F.col("start") + length).alias("end"))
     return copied.unionByName(single).groupBy("doc_id", "row").agg(
