@@ -11,6 +11,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +74,7 @@ def token_pieces(texts: pa.Array, special: Sequence[str] = (), spaceless: bool =
 class PieceEncoder:
     """Ids of text pieces, kept between batches for up to ``most`` distinct pieces."""
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most: int = 400_000):
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.forget()
 
@@ -93,7 +94,7 @@ class PieceEncoder:
             self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-            ids = np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum()))
+            ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
             self.ids = np.concatenate([self.ids, ids])
         return np.fromiter(map(self.numbers.get, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
 
