@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 from .words import LOWER, Words, runs, utf8
 
@@ -72,31 +73,41 @@ def token_pieces(texts: pa.Array, special: Sequence[str] = (), spaceless: bool =
 
 
 class PieceEncoder:
-    """Ids of text pieces, kept between batches for up to ``most`` distinct pieces."""
+    """Ids of text pieces, kept between batches for up to ``most`` distinct pieces.
+
+    A piece is known by its 64-bit hash, in sorted arrays: a million of them
+    take some 40 MB, a fifth of what a dict would.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
         self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def look_up(self, pieces: pa.Array) -> np.ndarray:
         """The number of each piece, for :meth:`lengths` and :meth:`tokens` until the next call."""
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.numbers) + len(distinct) > self.most:
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+        if len(self.hashes) + len(distinct) > self.most:
             self.forget()
-        new = [p for p in distinct if p not in self.numbers]
-        if new:
-            found = self.encode(new)
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero((at == len(self.hashes)) | (np.append(self.hashes, np.uint64(0))[at] != hashes))
+        if len(new):
+            found = self.encode([distinct[k] for k in new.tolist()])
+            numbers = np.arange(len(self.hashes), len(self.hashes) + len(new), dtype=np.int32)
+            order = np.argsort(hashes[new])
+            at = np.searchsorted(self.hashes, hashes[new][order])
+            self.hashes = np.insert(self.hashes, at, hashes[new][order])
+            self.numbers = np.insert(self.numbers, at, numbers[order])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
             ids = np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))
             self.ids = np.concatenate([self.ids, ids])
-        return np.fromiter(map(self.numbers.get, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        return self.numbers[np.searchsorted(self.hashes, hashes)][coded.indices.to_numpy()]
 
     def lengths(self, numbers: np.ndarray) -> np.ndarray:
         return self.ends[numbers + 1] - self.ends[numbers]
