@@ -54,7 +54,9 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
-        self.feed(html)
+        last = html.rfind("<")
+        unfinished = last >= 0 and ">" not in html[last:] and re.match(r"[a-zA-Z/!?]", html[last + 1:last + 2])
+        self.feed(html[:last] if unfinished else html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -148,7 +148,7 @@ def spanning_links(values: np.ndarray, most: int) -> list[tuple[int, int]]:
         front, left = [left[0]], left[1:]
         while front and len(left):
             value = front.pop()
-            near = np.bitwise_count(left ^ value) <= most
+            near = np.bitwise_count((left ^ value).view(np.uint64)) <= most  # of signed numbers it counts the absolute value's
             if near.any():
                 found = left[near]
                 links += [(int(value), int(x)) for x in found]
