@@ -165,7 +165,8 @@ def near_links(prints: DataFrame, most: int) -> DataFrame:
     takes eight bytes for each distinct fingerprint.
     """
     n, both = bit_counts(prints)
-    both = both / max(n, 1)
+    n = max(n, 1)  # without any fingerprint, all choices would cost the same
+    both = both / n
     masks = [signed([b for b in bits if b not in out])
              for bits, t in choose_thresholds(n, both.diagonal(), both, most) for out in combinations(bits, t)]
     keys = F.array(*[F.struct(F.lit(k).alias("probe"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bits"))
