@@ -58,5 +58,5 @@ def capped_percent(numerator: Column, denominator: Column) -> Column:
 
     ``least`` skips nulls, so the null case is kept explicitly.
     """
-    raw = F.floor(numerator / denominator * F.lit(100.0)).cast("int")
-    return F.when(raw.isNotNull(), F.least(F.lit(100), raw))
+    raw = numerator / denominator * F.lit(100.0)
+    return F.when(raw.isNotNull(), F.floor(F.least(F.lit(100.0), raw)).cast("int"))

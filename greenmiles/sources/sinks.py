@@ -150,4 +150,5 @@ def export_audit_csv(audit: DataFrame, path: str) -> None:
         F.col("tx_hash").alias(AUDIT_HEADERS[4]),
         F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias(AUDIT_HEADERS[5]), "position")
     (out.repartition("employer_id").sortWithinPartitions("employer_id", "position").drop("position")
-     .write.mode("overwrite").partitionBy("employer_id").option("header", True).csv(path))
+     .write.mode("overwrite").partitionBy("employer_id").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
