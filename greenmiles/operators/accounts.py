@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.rules import DEFAULT_CITY, DEFAULT_MODE, DEFAULT_NOTIFY_HOUR, DEFAULT_PERK_RATIO, ROLES
 from ..functions.text import blank_to_null
 from ..sources.tables import distinct_requests
@@ -44,7 +43,7 @@ def onboard_accounts(signups: DataFrame, users: DataFrame, employers: DataFrame)
     s = s.withColumn("reason", reason).withColumn("accepted", reason.isNull()).withColumn("role", role)
     city = F.coalesce(blank_to_null(F.col("city")), F.lit(DEFAULT_CITY))
     s = s.withColumn("_city", F.when(F.col("role") == "city_planner", F.lit(None).cast("string")).otherwise(city))
-    by_city = bounded_broadcast(employers_by_city(employers).withColumnRenamed("city", "_city"))
+    by_city = employers_by_city(employers).withColumnRenamed("city", "_city")
     s = s.join(by_city, "_city", "left")
     user_id = F.when(F.col("accepted"), _new_id("user_", F.col("seq"), 0x3C6EF372FE94F82B))
     emp = (F.when(F.col("role") == "employer", user_id)
@@ -83,7 +82,7 @@ def new_employers(onboarded: DataFrame) -> DataFrame:
 
 def assign_employers(commuters: DataFrame, employers: DataFrame) -> DataFrame:
     """An employer of the same city (smallest id) for each commuter who has none."""
-    by_city = bounded_broadcast(employers_by_city(employers))
+    by_city = employers_by_city(employers)
     none = commuters.where(blank_to_null(F.col("employer_id")).isNull()).select(F.col("id").alias("commuter_id"), "city")
     return none.join(by_city, "city", "left").select("commuter_id", "city",
                                                      F.col("city_employer_id").alias("assigned_employer_id"))
@@ -93,7 +92,7 @@ def account_profiles(users: DataFrame, commuters: DataFrame, employers: DataFram
     """Each account's effective id, role, employer and city."""
     prof = commuters.where(F.coalesce("is_active", F.lit(True))).groupBy("user_id").agg(
         F.min_by(F.struct(F.col("id").alias("pid"), "employer_id", "city"), "id").alias("p"))
-    emp = bounded_broadcast(employers.select(F.col("id").alias("_eid"), F.col("city").alias("_ecity")))
+    emp = employers.select(F.col("id").alias("_eid"), F.col("city").alias("_ecity"))
     u = users.select(F.col("id").alias("user_id"), "role").join(prof, "user_id", "left").join(
         emp, F.col("user_id") == F.col("_eid"), "left")
     is_c, is_e = F.col("role") == "commuter", F.col("role") == "employer"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.badges import badge_for_grams, badge_progress_cols
 from ..functions.numeric import grams_to_kg
-from ..functions.rules import ACTIVE_MODES, SHIELD_EVERY_DAYS, STREAK_BONUS_MIN
+from ..functions.rules import ACTIVE_MODES, BADGE_TIERS, SHIELD_EVERY_DAYS, STREAK_BONUS_MIN
 from .ordering import running_sums_within
 
 STREAK_SCHEMA = ("commuter_id string, trip_day date, streak int, shields int, shield_used boolean, "
@@ -151,6 +151,18 @@ def badge_progress(commuters: DataFrame) -> DataFrame:
                             cols["kg_needed"].alias("kg_needed"), cols["percent"].alias("percent"))
 
 
+def restore_snapshot(commuters: DataFrame, state: DataFrame) -> DataFrame:
+    """Commuter rows with the lifetime state of ``state``; commuters without trips start again from zero."""
+    s = state.withColumnRenamed("commuter_id", "id").select("id", F.struct(
+        "total_co2_saved_kg", "total_points", "current_streak", "streak_shields", "badge",
+        F.date_format("last_trip_day", "yyyy-MM-dd").alias("last_trip_date")).alias("s"))
+    fresh = {"total_co2_saved_kg": 0.0, "total_points": 0, "current_streak": 0, "streak_shields": 0,
+             "badge": BADGE_TIERS[0][0], "last_trip_date": None}
+    joined = commuters.join(s, "id", "left").withColumns({
+        c: F.coalesce(F.col(f"s.{c}"), F.lit(v)).cast(commuters.schema[c].dataType) for c, v in fresh.items()})
+    return joined.select(*commuters.columns)
+
+
 def rebuild_commuter_state(trips: DataFrame) -> DataFrame:
     """Every commuter's lifetime state recomputed from full stored trip history."""
     totals = trips.groupBy("commuter_id").agg(

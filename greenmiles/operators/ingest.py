@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.badges import badge_for_grams
 from ..functions.carbon import factor_of, saving_grams
+from ..functions.dates import leading_date
 from ..functions.numeric import grams_to_kg, kg_to_grams, scaled_round_half_up
 from ..functions.rules import TRIP_QUOTA_HOURS, TRIP_QUOTA_LIMIT
 from ..session import cut_lineage
@@ -23,7 +24,7 @@ from .gamification import points_for, streak_fold
 from .ordering import running_sums_within
 from .trips import (
     _leg_grams, duplicate_fold, flag_over_quota, ledger_id_for, request_modes, shape_reason, trip_id_for,
-    tx_hash_for,
+    tx_hash_for, HASHED,
 )
 
 RESULT_COLUMNS = [
@@ -94,7 +95,7 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     reqs = distinct_requests(requests)
     quota = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening, distinct=True).select("seq", "over_quota")
     state = _opening_state(commuters, stored_trips)
-    r = reqs.join(quota, "seq", "left").join(state, "commuter_id", "left")
+    r = reqs.withColumn("tx_hash", tx_hash_for(HASHED)).join(quota, "seq", "left").join(state, "commuter_id", "left")
     shape = _trip_shape(F.col("legs"), F.col("mode"), F.col("distance_km"))
     first_reason = (F.when(F.coalesce("over_quota", F.lit(False)), F.lit("over_quota"))
                     .when(F.col("active").isNull() | ~F.col("active"), F.lit("inactive_or_unknown"))
@@ -133,8 +134,7 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
         grams_to_kg(total_g).alias("total_co2_saved_kg"), (F.col("open_points") + F.col("_run_p")).alias("total_points"),
         badge.alias("badge"), (badge != prev_badge).alias("badge_awarded"),
         trip_id_for(F.col("seq").bitwiseXOR(F.lit(id_namespace))).alias("trip_id"),
-        ledger_id_for(F.col("seq").bitwiseXOR(F.lit(id_namespace))).alias("ledger_id"),
-        tx_hash_for(["seq", "ts", "commuter_id", "mode", "distance_km", "legs", "channel"]).alias("tx_hash"))
+        ledger_id_for(F.col("seq").bitwiseXOR(F.lit(id_namespace))).alias("ledger_id"), "tx_hash")
     out = r.select("seq", "ts", "commuter_id", "channel", "accepted", "reject_reason", "city",
                    "has_photo_proof", "photo_media_id").join(done, "seq", "left")
     return cut_lineage(out.withColumn("co2_saved_kg", grams_to_kg(F.col("co2_g"))).select(*RESULT_COLUMNS))
@@ -175,6 +175,19 @@ def earning_entries(result: DataFrame) -> DataFrame:
         F.date_trunc("second", "ts").alias("ts"), F.col("points_earned").alias("amount"), reason.alias("reason"))
 
 
+def fill_last_trip(commuters_raw: DataFrame, stored_trips: DataFrame) -> DataFrame:
+    """Commuter rows whose missing last trip date is that of their newest stored trip.
+
+    Later batches then need no trips but those of their own days.
+    """
+    missing = leading_date(F.col("last_trip_date")).isNull()
+    newest = stored_trips.join(commuters_raw.where(missing).select(F.col("id").alias("commuter_id")), "commuter_id",
+                               "left_semi").groupBy(F.col("commuter_id").alias("id")).agg(
+        F.date_format(F.max("created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("_newest"))
+    return commuters_raw.join(newest, "id", "left").withColumn(
+        "last_trip_date", F.coalesce("_newest", "last_trip_date")).select(*commuters_raw.columns)
+
+
 def next_snapshot(commuters_raw: DataFrame, result: DataFrame) -> DataFrame:
     """The commuter snapshot after the batch: totals, streak, shields, badge and last trip."""
     last = result.where("accepted").groupBy("commuter_id").agg(F.max_by(F.struct(

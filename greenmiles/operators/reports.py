@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import week_label
 from ..functions.equivalents import equivalent_cols
-from ..functions.joins import bounded_broadcast
 from ..functions.numeric import capped_percent, grams_to_kg, round_half_up
 from ..functions.rules import (
     DEFAULT_CITY, EMPLOYER_TARGET_KG, MODES, ZONE_BAND_LIMITS_KG, ZONES,
@@ -99,7 +98,7 @@ def city_modal_share(trips: DataFrame, commuters: DataFrame) -> DataFrame:
 
 def employer_totals(trips: DataFrame, commuters: DataFrame, employers: DataFrame) -> DataFrame:
     """Grams and trips per employer id (commuter's employer, matched to employers)."""
-    emp = bounded_broadcast(employers.select(F.col("id").alias("employer_id"), "name", F.col("city").alias("employer_city")))
+    emp = employers.select(F.col("id").alias("employer_id"), "name", F.col("city").alias("employer_city"))
     return (
         _per_commuter(trips)
         .join(commuters.select(F.col("id").alias("commuter_id"), "employer_id"), "commuter_id")
@@ -323,7 +322,7 @@ def employer_summary(trips: DataFrame, commuters: DataFrame, employers: DataFram
 def employer_modal_share(trips: DataFrame, commuters: DataFrame, employers: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Trip counts per employer, time range and mode (only modes with trips)."""
     per = _unpivot_ranges(_range_aggs(trips, ["commuter_id", "mode"], as_of), ["commuter_id", "mode"]).where(F.col("n") > 0)
-    emp_ids = bounded_broadcast(employers.select(F.col("id").alias("employer_id")))
+    emp_ids = employers.select(F.col("id").alias("employer_id"))
     emp_of = commuters.select(F.col("id").alias("commuter_id"), "employer_id").join(emp_ids, "employer_id", "left_semi")
     return per.join(emp_of, "commuter_id").groupBy("employer_id", "time_range", "mode").agg(
         F.sum("n").cast("bigint").alias("trips"))

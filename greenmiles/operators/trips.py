@@ -138,6 +138,10 @@ def ledger_id_for(seq: Column) -> Column:
     return _id_from_seq(seq, "tx_", _LEDGER_ID_MASK, 41)
 
 
+# What a request's hash covers, as it was received.
+HASHED = ["seq", "ts", "commuter_id", "mode", "distance_km", "legs", "channel"]
+
+
 def tx_hash_for(df_cols: list[str]) -> Column:
     """SHA-256 over the request's JSON: stable across retries, opaque to readers."""
     return F.sha2(F.to_json(F.struct(*df_cols)), 256)
@@ -148,7 +152,7 @@ def stamp_ledger(requests: DataFrame) -> DataFrame:
     r = distinct_requests(requests)
     return r.select(
         "seq", trip_id_for(F.col("seq")).alias("trip_id"),
-        tx_hash_for(["seq", "ts", "commuter_id", "mode", "distance_km", "legs", "channel"]).alias("tx_hash"),
+        tx_hash_for(HASHED).alias("tx_hash"),
         ledger_id_for(F.col("seq")).alias("ledger_id"), "ts")
 
 
@@ -198,33 +202,33 @@ def _quota_fold(limit_hours: int):
 def _quota_jumps(api: DataFrame, hours: int) -> DataFrame:
     """For each request, the first request of the same commuter at or after ``ts + hours``.
 
-    The target lies on the next UTC day or later (for ``hours`` <= 24). A
-    running "nearest target" window per (commuter, day) finds it on the
-    next day; otherwise it is the first request of the first active day at
-    least two days on, taken from a per-commuter list of active days.
+    ``slot`` numbers stretches of time ``hours`` long, so the earliest possible
+    target lies in the next slot. A running "nearest target" window per
+    (commuter, slot) finds it there; otherwise it is the first request of the
+    first active slot after that, taken from a per-commuter list of active slots.
     Returns (seq, j_seq) with j_seq null at the end of the chain.
     """
     shift = F.expr(f"INTERVAL {hours} HOURS")
-    probes = api.select("commuter_id", F.date_add("day", 1).alias("d"), (F.col("ts") + shift).alias("t"),
+    probes = api.select("commuter_id", (F.col("slot") + 1).alias("d"), (F.col("ts") + shift).alias("t"),
                         F.lit(1).alias("kind"), F.col("seq").alias("pseq"), F.lit(None).cast("bigint").alias("tseq"),
-                        F.col("day").alias("base"))
-    targets = api.select("commuter_id", F.col("day").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
+                        F.col("slot").alias("base"))
+    targets = api.select("commuter_id", F.col("slot").alias("d"), F.col("ts").alias("t"), F.lit(0).alias("kind"),
                          F.lit(None).cast("bigint").alias("pseq"), F.col("seq").alias("tseq"),
-                         F.lit(None).cast("date").alias("base"))
+                         F.lit(None).cast("bigint").alias("base"))
     nearest = Window.partitionBy("commuter_id", "d").orderBy(
         F.col("t").desc(), F.col("kind").asc(), F.col("tseq").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     hits = probes.unionByName(targets).withColumn(
         "hit", F.last(F.when(F.col("kind") == 0, F.col("tseq")), ignorenulls=True).over(nearest)).where(
         F.col("kind") == 1)
-    firsts = api.groupBy("commuter_id", "day").agg(F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"))
-    by_day = Window.partitionBy("commuter_id").orderBy("day")
-    days = firsts.select(
-        "commuter_id", F.col("day").alias("base"),
-        F.lead("day", 1).over(by_day).alias("d1"), F.lead("first_seq", 1).over(by_day).alias("f1"),
-        F.lead("first_seq", 2).over(by_day).alias("f2"))
-    fallback = F.when(F.datediff("d1", "base") >= 2, F.col("f1")).otherwise(F.col("f2"))
-    return hits.join(days, ["commuter_id", "base"], "left").select(
+    firsts = api.groupBy("commuter_id", "slot").agg(F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"))
+    by_slot = Window.partitionBy("commuter_id").orderBy("slot")
+    slots = firsts.select(
+        "commuter_id", F.col("slot").alias("base"),
+        F.lead("slot", 1).over(by_slot).alias("d1"), F.lead("first_seq", 1).over(by_slot).alias("f1"),
+        F.lead("first_seq", 2).over(by_slot).alias("f2"))
+    fallback = F.when(F.col("d1") - F.col("base") >= 2, F.col("f1")).otherwise(F.col("f2"))
+    return hits.join(slots, ["commuter_id", "base"], "left").select(
         F.col("pseq").alias("seq"), F.coalesce("hit", fallback).alias("j_seq"))
 
 
@@ -234,11 +238,12 @@ def _quota_by_jumps(api: DataFrame, hours: int) -> DataFrame:
     Window starts are the chain first request -> first request ``hours``
     later -> ..., found by pointer doubling: round j adds the starts at
     chain distances [2^j, 2^(j+1)) and squares the jump table, so a chain
-    over N days takes about log2(N) rounds of joins on the unique seq.
-    Each request then takes the latest start at or before it (the start
-    of its own or the previous UTC day) and its rank by running counts.
+    of N windows takes about log2(N) rounds of joins on the unique seq.
+    Time is cut into slots ``hours`` long, which hold one start at most, so
+    each request takes the start of its own slot or of the one before, and
+    its rank by running counts.
     """
-    api = api.withColumn("day", F.to_date("ts"))
+    api = api.withColumn("slot", F.expr(f"(unix_micros(ts) - pmod(unix_micros(ts), {hours * 3_600_000_000})) div {hours * 3_600_000_000}"))
     jumps = cut_lineage(_quota_jumps(api, hours))
     source = api.groupBy("commuter_id").agg(F.min_by("seq", F.struct("ts", "seq")).alias("seq"))
     reached = cut_lineage(source)
@@ -248,17 +253,16 @@ def _quota_by_jumps(api: DataFrame, hours: int) -> DataFrame:
         step = frontier.join(table, "seq").where(F.col("j_seq").isNotNull()).select(
             "commuter_id", F.col("j_seq").alias("seq"))
         step = cut_lineage(step)
-        if step.limit(1).count() == 0:
+        if step.isEmpty():
             break
         reached = cut_lineage(reached.unionByName(step))
         frontier = reached
         nxt = table.select(F.col("seq").alias("j_seq"), F.col("j_seq").alias("j2"))
         table = cut_lineage(table.join(nxt, "j_seq", "left").select("seq", F.col("j2").alias("j_seq")))
-    starts = reached.join(api.select("seq", "ts", "day"), "seq").select(
-        "commuter_id", "day", F.col("seq").alias("s_seq"), F.col("ts").alias("s_ts"))
-    same = starts.select("commuter_id", "day", "s_seq", "s_ts")
-    prev = starts.select("commuter_id", F.date_add("day", 1).alias("day"), F.col("s_ts").alias("p_ts"))
-    j = api.join(same, ["commuter_id", "day"], "left").join(prev, ["commuter_id", "day"], "left")
+    starts = reached.join(api.select("seq", "ts", "slot"), "seq")
+    same = starts.select("commuter_id", "slot", F.col("seq").alias("s_seq"), F.col("ts").alias("s_ts"))
+    prev = starts.select("commuter_id", (F.col("slot") + 1).alias("slot"), F.col("ts").alias("p_ts"))
+    j = api.join(same, ["commuter_id", "slot"], "left").join(prev, ["commuter_id", "slot"], "left")
     own = F.col("s_ts").isNotNull() & ((F.col("s_ts") < F.col("ts")) | ((F.col("s_ts") == F.col("ts")) & (F.col("s_seq") <= F.col("seq"))))
     placed = j.withColumn("window_start", F.when(own, F.col("s_ts")).otherwise(F.col("p_ts")))
     ranked = running_sums_within(placed, ["commuter_id", "window_start"], [F.col("ts").asc(), F.col("seq").asc()],

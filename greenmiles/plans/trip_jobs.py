@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import gamification as G
 from ..operators import ingest as I
@@ -13,7 +14,7 @@ from ..operators import trips as T
 from ..session import cut_lineage, run_dir
 from ..sources import sinks
 from ..sources.schemas import SCHEMAS
-from ..sources.tables import decode_commuters, load_commuter_state, load_trips, read_table
+from ..sources.tables import decode_commuters, decode_trips, load_commuter_state, load_trips, read_table
 
 
 def decode_stored_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -50,13 +51,11 @@ def project_monthly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stamp_ledger(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Ids and hashes for every request; the ledger rows are appended to ``<out_root>/tx_ledger``."""
+    """Ids and hashes for every request; the ledger rows are published to ``tx_ledger`` under ``out_root``."""
     root = out_root or run_dir(spark, "stamped")
     stamped = T.stamp_ledger(read_table(spark, base, "trip_requests"))
-    stamped.write.mode("overwrite").parquet(f"{root}/stamped")
-    written = spark.read.parquet(f"{root}/stamped")
-    T.ledger_rows(written).write.mode("append").parquet(f"{root}/tx_ledger")
-    return written.drop("ts")
+    sinks.publish(spark, root, "stamps", {"tx_ledger": T.ledger_rows(stamped)})
+    return stamped.drop("ts")
 
 
 def compute_streaks(spark: SparkSession, base: str) -> DataFrame:
@@ -80,13 +79,25 @@ def badge_progress(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rebuild_commuter_state(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Recompute lifetime state from trip history and publish it as a new snapshot version."""
-    state = G.rebuild_commuter_state(load_trips(spark, base))
+    """Recompute lifetime state from trip history and publish it as a new commuter snapshot.
+
+    Trips published under ``out_root`` count as history too.
+    """
     root = out_root or run_dir(spark, "rebuilt-state")
-    state.write.mode("overwrite").parquet(f"{root}/commuter_state/version=rebuilt")
-    spark.createDataFrame([("rebuilt",)], "version string").coalesce(1).write.mode("overwrite").parquet(
-        f"{root}/{sinks.SNAPSHOT_MARKER}")
-    return spark.read.schema(state.schema).parquet(f"{root}/commuter_state/version=rebuilt")
+    trips = read_table(spark, base, "trips")
+    published = sinks.read_published(spark, root, "trips", PUBLISHED_TRIPS)
+    if published is not None:
+        trips = trips.unionByName(published.select(*trips.columns))
+    commuters = sinks.read_snapshot(spark, root)
+    if commuters is None:
+        commuters = read_table(spark, base, "commuters")
+    version = sinks.new_version("rebuild")
+    state = G.rebuild_commuter_state(decode_trips(trips))
+    sinks.write_version(state, root, "commuter_state", version)
+    written = spark.read.schema(state.schema).parquet(f"{root}/commuter_state/version={version}")
+    sinks.write_version(G.restore_snapshot(commuters, written), root, sinks.SNAPSHOTS, version)
+    sinks.commit(spark, root, version)
+    return written
 
 
 def ingest_trips(spark: SparkSession, base: str) -> DataFrame:
@@ -95,46 +106,68 @@ def ingest_trips(spark: SparkSession, base: str) -> DataFrame:
                           read_table(spark, base, "trips"))
 
 
+SEEN = StructType().add("seq", "long").add("request_day", "date")
+PUBLISHED_TRIPS = StructType(list(SCHEMAS["trips"])).add("trip_date", "date")
+
+
+def _unseen(requests: DataFrame, seen: DataFrame | None, days: list[dt.date]) -> DataFrame:
+    """Requests that no published batch has handled; repeats carry the same seq and time."""
+    if seen is None:
+        return requests
+    return requests.join(seen.where(F.col("request_day").isin(days)).select("seq"), "seq", "left_anti")
+
+
+def _trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt.date]) -> DataFrame:
+    """Stored and published trips of the given UTC days; other days' files are skipped."""
+    columns = SCHEMAS["trips"].fieldNames()
+    first, end = (min(days), max(days) + dt.timedelta(days=1)) if days else (dt.date(1970, 1, 1),) * 2
+    trips = stored.where((F.col("created_at") >= F.lit(first).cast("timestamp"))
+                         & (F.col("created_at") < F.lit(end).cast("timestamp")))
+    if published is None:
+        return trips
+    return trips.unionByName(published.where(F.col("trip_date").isin(days)).select(*columns))
+
+
 def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str, initial_base: str) -> DataFrame:
-    """Ingest one batch against the state it opens from and publish it.
-
-    The first run of a batch opens from the latest published snapshot (or
-    the stored tables under ``initial_base`` when none exists) and records
-    that version in a manifest; a replay of the batch opens from the same
-    version, so it rewrites identical outputs and never reads a path it is
-    about to replace. The per-request result is written first and every
-    output is derived from that copy, so the trips, ledger, points and
-    snapshot of a batch agree even if tasks are retried.
+    """Ingest one batch against the latest published state and publish the outcome.
+
+    The first batch opens from the tables under ``initial_base``. A batch
+    that is already published is not run again: its stored result is
+    returned. Requests that an earlier batch has handled are left out, so a
+    repeated delivery changes nothing. The result is written first and every
+    other table is derived from that copy, so they agree with each other.
     """
     root = root.rstrip("/")
-    opening_version = sinks.batch_opening(spark, root, batch_id)
-    if opening_version is None:
-        opening_version = sinks.latest_snapshot_version(spark, root) or ""
-        sinks.record_batch_opening(spark, root, batch_id, opening_version)
-    if opening_version:
-        raw_commuters = sinks.read_snapshot(spark, root, opening_version)
-    else:
-        raw_commuters = read_table(spark, initial_base, "commuters")
+    done = sinks.committed(spark, root).get(batch_id)
+    if done:
+        return spark.read.parquet(f"{root}/results/version={done}")
+    days = [r.day for r in requests.select(F.to_date("ts").alias("day")).distinct().collect()]
+    requests = _unseen(requests, sinks.read_published(spark, root, "requests_seen", SEEN), days)
     stored = read_table(spark, initial_base, "trips")
-    published = sinks.read_published(spark, root, "trips")
-    if published is not None:
-        earlier = published.where(F.col("batch_id") != F.lit(batch_id)).select(*SCHEMAS["trips"].fieldNames())
-        stored = stored.unionByName(earlier)
-    opening = None
-    if opening_version and sinks.path_exists(spark, f"{root}/quota_state/version={opening_version}"):
-        opening = spark.read.parquet(f"{root}/quota_state/version={opening_version}")
-    result = I.ingest_trips(requests, decode_commuters(raw_commuters), stored, quota_opening=opening)
-    result_path = f"{root}/results/batch_id={batch_id}"
-    result.write.mode("overwrite").parquet(result_path)
-    written = spark.read.parquet(result_path)
+    commuters = sinks.read_snapshot(spark, root)
+    if commuters is None:
+        commuters = I.fill_last_trip(read_table(spark, initial_base, "commuters"), stored)
+    opening = sinks.read_latest(spark, root, "quota_state")
+    published = sinks.read_published(spark, root, "trips", PUBLISHED_TRIPS)
+    result = I.ingest_trips(requests, decode_commuters(commuters), _trips_of_days(stored, published, days),
+                            quota_opening=opening)
+    version = sinks.new_version(batch_id)
+    sinks.write_version(result, root, "results", version)
+    written = spark.read.schema(result.schema).parquet(f"{root}/results/version={version}")
     quota = T.quota_state(T.flag_over_quota(requests, opening=opening))
     if opening is not None:
         quota = opening.join(quota, "commuter_id", "left_anti").unionByName(quota)
-    sinks.publish_batch(
-        root, batch_id,
-        {"trips": I.accepted_trips(written), "tx_ledger": I.ledger_entries(written),
-         "point_transactions": I.earning_entries(written), "rejects": I.rejected_requests(written)},
-        I.next_snapshot(raw_commuters, written), {"quota_state": quota})
+    sinks.write_version(written.select("seq", F.to_date("ts").alias("request_day")), root, "requests_seen", version,
+                        ("request_day",))
+    sinks.write_version(I.accepted_trips(written).withColumn("trip_date", F.to_date("created_at")), root, "trips",
+                        version, ("trip_date",))
+    for table, rows in {
+        "tx_ledger": I.ledger_entries(written), "point_transactions": I.earning_entries(written),
+        "rejects": I.rejected_requests(written), "quota_state": quota,
+        sinks.SNAPSHOTS: I.next_snapshot(commuters, written),
+    }.items():
+        sinks.write_version(rows, root, table, version)
+    sinks.commit(spark, root, version)
     return written
 
 
@@ -146,7 +179,9 @@ def publish_trip_batch(spark: SparkSession, base: str, out_root: str | None = No
     """
     root = out_root or run_dir(spark, "published")
     run_batch(spark, read_table(spark, base, "trip_requests"), root, batch_id, base)
-    return spark.read.schema(SCHEMAS["trips"]).parquet(f"{root}/trips/batch_id={batch_id}")
+    version = sinks.committed(spark, root)[batch_id]
+    return sinks.read_published(spark, root, "trips", PUBLISHED_TRIPS).where(
+        F.col("version") == version).select(*SCHEMAS["trips"].fieldNames())
 
 
 def final_state(snapshot_raw: DataFrame, settled: DataFrame) -> DataFrame:
@@ -215,6 +250,3 @@ def replay_late_requests(spark: SparkSession, base: str, split_seq_quantile: flo
     wallets = batch_wallets.unionByName(resettled)
     return final_state(snapshot, wallets)
 
-
-def trip_requests_after(requests: DataFrame, since: dt.datetime) -> DataFrame:
-    return requests.where(F.col("ts") >= F.lit(since))

@@ -1,10 +1,11 @@
-"""Sinks: the carbon log upsert, batch publishing with snapshot versions, CSV export.
-
-Plain Parquet has no multi-table commit, so writes are arranged to be safe
-to repeat: each batch owns its own partition (``batch_id=...``), which a
-replay overwrites; a commuter snapshot version is written to its own
-folder and a one-row marker naming it is written last, so readers never
-see a half-written version and never read a path that is being replaced.
+"""Sinks: the carbon log upsert, publishing several tables at once, CSV export.
+
+Plain Parquet has no multi-table commit. Each run therefore writes its rows
+of every table under a version name of its own (``<table>/version=...``) and
+then creates one empty file in ``_commits`` that names the version. Readers
+take committed versions only, so a run appears in all tables at once or not
+at all, nothing published is ever overwritten, and an interrupted run leaves
+files that nobody reads.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .schemas import CARBON_LOG, SCHEMAS
 
@@ -70,71 +72,91 @@ def upsert_carbon_log(rollup: DataFrame, path: str) -> DataFrame:
     return read_carbon_log(spark, path)
 
 
-# ---------------------------------------------------------------- trip batches
-
-SNAPSHOT_MARKER = "_snapshot_latest"
+# ---------------------------------------------------------------- published runs
 
+COMMITS = "_commits"
+SNAPSHOTS = "commuter_snapshots"
 
-def latest_snapshot_version(spark: SparkSession, root: str) -> str | None:
-    marker = f"{root.rstrip('/')}/{SNAPSHOT_MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    rows = spark.read.parquet(marker).select("version").collect()
-    return rows[0]["version"] if rows else None
 
+def new_version(run_id: str) -> str:
+    """A version name for one attempt at the run ``run_id``."""
+    return f"{run_id}-{uuid.uuid4().hex}"
 
-def read_snapshot(spark: SparkSession, root: str, version: str | None = None) -> DataFrame | None:
-    """The commuter snapshot of ``version`` (the latest published when None)."""
-    version = version or latest_snapshot_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.schema(SCHEMAS["commuters"]).parquet(f"{root.rstrip('/')}/commuters/version={version}")
 
+def committed(spark: SparkSession, root: str) -> dict[str, str]:
+    """Run id -> version of all published runs under ``root``, the latest commit last.
 
-def read_published(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame | None:
-    path = f"{root.rstrip('/')}/{table}"
-    if not path_exists(spark, path):
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    A run that was committed again counts with its newest version only.
+    """
+    fs, folder = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}")
+    if not fs.exists(folder):
+        return {}
+    versions: dict[str, str] = {}
+    for name in sorted(f.getPath().getName() for f in fs.listStatus(folder)):
+        version = name.split("-", 1)[1]
+        run_id = version.rsplit("-", 1)[0]
+        versions.pop(run_id, None)
+        versions[run_id] = version
+    return versions
 
 
-def batch_opening(spark: SparkSession, root: str, batch_id: str) -> str | None:
-    """The snapshot version a batch opened from ('' for the stored tables), if it ran before."""
-    path = f"{root.rstrip('/')}/_batches/batch_id={batch_id}"
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.parquet(path).select("opening_version").collect()
-    return rows[0]["opening_version"] if rows else None
+def write_version(df: DataFrame, root: str, table: str, version: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a run's rows of one table; they stay unseen until :func:`commit`."""
+    df.write.partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{table}/version={version}")
 
 
-def record_batch_opening(spark: SparkSession, root: str, batch_id: str, opening_version: str) -> None:
-    spark.createDataFrame([(opening_version,)], "opening_version string").coalesce(1).write.mode(
-        "overwrite").parquet(f"{root.rstrip('/')}/_batches/batch_id={batch_id}")
+def commit(spark: SparkSession, root: str, version: str) -> None:
+    """Publish everything written under ``version``."""
+    fs, folder = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}")
+    number = len(fs.listStatus(folder)) if fs.exists(folder) else 0
+    _, path = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}/{number:010d}-{version}")
+    fs.create(path, False).close()
 
 
-def publish_batch(root: str, batch_id: str, tables: dict[str, DataFrame], snapshot: DataFrame | None,
-                  state_tables: dict[str, DataFrame] | None = None) -> None:
-    """Write one batch: each table into its ``batch_id`` partition, then the
-    snapshot version, then the marker naming it. Replaying a batch rewrites
-    the same partitions and version, so it changes nothing.
+def publish(spark: SparkSession, root: str, run_id: str, tables: dict[str, DataFrame]) -> None:
+    """Write the rows of one run to several tables and publish them together.
 
-    Each table is written from its own plan; pass tables derived from an
-    already written (checkpointed) result so they agree with each other.
+    Running it again with the same ``run_id`` replaces that run's rows and leaves all others.
     """
-    root = root.rstrip("/")
-    spark = None
+    version = new_version(run_id)
     for name, df in tables.items():
-        spark = df.sparkSession
-        _write_dynamic(df.withColumn("batch_id", F.lit(batch_id)), f"{root}/{name}", ["batch_id"])
-    for name, df in (state_tables or {}).items():
-        spark = df.sparkSession
-        df.write.mode("overwrite").parquet(f"{root}/{name}/version={batch_id}")
-    if snapshot is not None:
-        spark = snapshot.sparkSession
-        snapshot.write.mode("overwrite").parquet(f"{root}/commuters/version={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version string").coalesce(1).write.mode("overwrite").parquet(
-            f"{root}/{SNAPSHOT_MARKER}")
+        write_version(df, root, name, version)
+    commit(spark, root, version)
+
+
+def read_published(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """All published rows of ``table`` with their ``version``; None when there is no such table.
+
+    Pass ``schema`` (with any partition columns) where a run may have written no rows.
+    """
+    path = f"{root.rstrip('/')}/{table}"
+    versions = list(committed(spark, root).values())
+    if not versions or not path_exists(spark, path):
+        return None
+    reader = spark.read if schema is None else spark.read.schema(StructType(list(schema)).add("version", "string"))
+    return reader.parquet(path).where(F.col("version").isin(versions))
+
+
+def latest_version(spark: SparkSession, root: str, table: str) -> str | None:
+    """The newest published version that holds ``table``."""
+    for version in reversed(committed(spark, root).values()):
+        if path_exists(spark, f"{root.rstrip('/')}/{table}/version={version}"):
+            return version
+    return None
+
+
+def read_latest(spark: SparkSession, root: str, table: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of ``table`` in its newest published version; None when there is none."""
+    version = latest_version(spark, root, table)
+    if version is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{table}/version={version}")
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest published commuter snapshot."""
+    return read_latest(spark, root, SNAPSHOTS, SCHEMAS["commuters"])
 
 
 # ---------------------------------------------------------------- exports
@@ -143,12 +165,15 @@ AUDIT_HEADERS = ("Employee", "Mode", "Distance (km)", "CO2 Saved (kg)", "Tx Hash
 
 
 def export_audit_csv(audit: DataFrame, path: str) -> None:
-    """Trip audit as CSV per employer with the audit sheet's headers; dates in ISO form."""
+    """Trip audit as CSV per employer with the audit sheet's headers; dates in ISO form.
+
+    A large employer is written by several tasks, each a range of positions in order.
+    """
     out = audit.select(
         "employer_id", F.col("name").alias(AUDIT_HEADERS[0]), F.col("mode").alias(AUDIT_HEADERS[1]),
         F.col("distance_km").alias(AUDIT_HEADERS[2]), F.col("co2_saved_kg").alias(AUDIT_HEADERS[3]),
         F.col("tx_hash").alias(AUDIT_HEADERS[4]),
         F.date_format("created_at", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias(AUDIT_HEADERS[5]), "position")
-    (out.repartition("employer_id").sortWithinPartitions("employer_id", "position").drop("position")
+    (out.repartitionByRange("employer_id", "position").sortWithinPartitions("employer_id", "position").drop("position")
      .write.mode("overwrite").partitionBy("employer_id").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -42,7 +42,7 @@ def test_publish_replay_changes_nothing(spark, sf0001):
     snap1 = spark_rows(sinks.read_snapshot(spark, root))
     second = spark_rows(trip_jobs.publish_trip_batch(spark, sf0001, root, "b1"))
     assert first == second and snap1 == spark_rows(sinks.read_snapshot(spark, root))
-    ledger = spark.read.parquet(f"{root}/tx_ledger")
+    ledger = sinks.read_published(spark, root, "tx_ledger")
     assert ledger.count() == len(first) == ledger.select("hash").distinct().count()
 
 
@@ -55,7 +55,7 @@ def test_two_ordered_batches_equal_one(spark, sf0001):
     two = _tmp("two")
     trip_jobs.run_batch(spark, reqs.where(F.col("ts") <= F.lit(cut_ts)), two, "1", sf0001)
     trip_jobs.run_batch(spark, reqs.where(F.col("ts") > F.lit(cut_ts)), two, "2", sf0001)
-    both = spark.read.parquet(f"{two}/results").drop("batch_id")
+    both = sinks.read_published(spark, two, "results")
     # trip_number counts within a batch; every other field must carry across batches.
     cols = [c for c in whole.columns if c != "trip_number"]
     assert spark_rows(whole.select(*cols)) == spark_rows(both.select(*cols))
@@ -70,8 +70,9 @@ def test_stream_ingest_equals_batch_across_restart(spark, sf0001):
         p.to_parquet(os.path.join(files, f"trip_requests_{i}.parquet"), index=False)
     root = _tmp("stream-ingest")
     stream_jobs.stream_ingest(spark, files, root, state_base=sf0001, max_files=1)
-    parts[2].to_parquet(os.path.join(files, "trip_requests_2.parquet"), index=False)
-    streamed = stream_jobs.stream_ingest(spark, files, root, state_base=sf0001, max_files=1).drop("batch_id")
+    # The last file also delivers some requests of the first one again.
+    pd.concat([parts[2], parts[0].head(200)]).to_parquet(os.path.join(files, "trip_requests_2.parquet"), index=False)
+    streamed = stream_jobs.stream_ingest(spark, files, root, state_base=sf0001, max_files=1)
     batch = trip_jobs.ingest_trips(spark, sf0001)
     cols = [c for c in batch.columns if c != "trip_number"]
     assert spark_rows(streamed.select(*cols)) == spark_rows(batch.select(*cols))
