@@ -9,10 +9,10 @@ from .numeric import scaled_round_half_up
 from .rules import CAR_FACTOR_G_PER_KM, FACTORS_G_PER_KM, MODES
 
 
-def factor_of(mode_norm: Column, allow_car: bool = False) -> Column:
+def factor_of(mode_norm: Column, allow_car: bool = False, factors: dict[str, int] = FACTORS_G_PER_KM) -> Column:
     """Emission factor (g/km) of a lower-cased mode; null when not a loggable mode."""
     expr = None
-    for mode, factor in FACTORS_G_PER_KM.items():
+    for mode, factor in factors.items():
         if mode == "car" and not allow_car:
             continue
         cond = mode_norm == F.lit(mode)
