@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import leading_date, utc_day
@@ -101,25 +101,38 @@ def normalise_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+# A message's columns and the names that the chat webhook gives them.
+WEBHOOK_FIELDS = {"sender": "From", "body": "Body", "num_media": "NumMedia", "media_url": "MediaUrl0",
+                  "media_type": "MediaContentType0"}
+
+
+def _logged_message(body: Column) -> list[Column]:
+    """The fields of a logged request body, which is JSON or form-encoded.
+
+    Requests without a ``seq`` are numbered by a hash of the webhook's message
+    id, which its retries repeat, or of the whole body.
+    """
+    is_json = F.ltrim(body).startswith("{")
+
+    def field(name: str) -> Column:
+        pair = rf"(?:^|&){name}=([^&]*)"
+        form = F.when(body.rlike(pair), F.try_url_decode(F.regexp_extract(body, pair, 1)))
+        return F.when(is_json, F.get_json_object(body, f"$.{name}")).otherwise(form)
+
+    seq = F.coalesce(field("seq").try_cast("bigint"), F.xxhash64(F.coalesce(field("MessageSid"), body)))
+    return [seq.alias("seq"), *[F.coalesce(field(theirs), field(ours)).alias(ours) for ours, theirs in WEBHOOK_FIELDS.items()]]
+
+
 def read_message_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read inbound chat messages and normalise them.
 
     ``fmt='parquet'`` reads a messages table; ``fmt='text'`` reads log lines of
-    the form ``<ISO time> <JSON body>`` where the JSON carries ``seq``,
-    ``sender``, ``body``, ``num_media``, ``media_url`` and ``media_type``.
+    the form ``<ISO time> <body>``, where the body is the webhook's request as
+    JSON or form-encoded, with its own field names or those of the table.
     """
     if fmt == "text":
-        lines = spark.read.text(path)
         parts = F.split(F.col("value"), " ", 2)
-        body_schema = SCHEMAS["messages"].simpleString().replace("ts:timestamp,", "")
-        parsed = lines.select(
-            F.to_timestamp(parts.getItem(0)).alias("ts"),
-            F.from_json(parts.getItem(1), body_schema).alias("m"),
-        )
-        raw = parsed.select(
-            F.col("m.seq").alias("seq"), "ts", "m.sender", "m.body", "m.num_media", "m.media_url",
-            "m.media_type",
-        )
+        raw = spark.read.text(path).select(F.to_timestamp(parts.getItem(0)).alias("ts"), *_logged_message(parts.getItem(1)))
     else:
         raw = spark.read.schema(SCHEMAS["messages"]).format(fmt).load(path)
     return normalise_messages(raw)
