@@ -3,7 +3,7 @@
 A window partitioned by a group key sends the whole group to one task; one
 employer can hold a fifth of all commuters. Here each group is cut into
 buckets by a column that is monotone in the sort order (the trip day for
-newest-first lists, the exact gram total for rankings). The window then
+newest-first lists, the magnitude of the total for rankings). The window then
 runs per (group, bucket), and a small table of per-bucket totals gives each
 bucket its offset. Every step depends only on the data, so results do not
 change with partitioning, retries or lost executors.
@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def magnitude(value: Column, steps: int = 64) -> Column:
+    """A whole number that never falls as ``value`` rises, with ``steps`` values for each doubling.
+
+    As the bucket of a ranking it cuts even a very large group into some
+    hundreds of buckets, whatever the totals are, and at most a few thousand.
+    """
+    size = F.floor(F.log2(F.abs(value) + F.lit(1)) * F.lit(steps))
+    return F.when(value < F.lit(0), -size).otherwise(size)
+
+
 def running_sums_within(df: DataFrame, part_cols: list[str], order_cols: list[Column],
                         sums: dict[str, Column], bucket: Column | None = None) -> DataFrame:
     """Inclusive running sums (one output column per entry of ``sums``) per group.

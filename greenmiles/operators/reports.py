@@ -22,7 +22,7 @@ from ..functions.numeric import capped_percent, grams_to_kg, round_half_up
 from ..functions.rules import (
     DEFAULT_CITY, EMPLOYER_TARGET_KG, MODES, ZONE_BAND_LIMITS_KG, ZONES,
 )
-from .ordering import position_within, running_sum_within, top_k_within
+from .ordering import magnitude, position_within, running_sum_within, top_k_within
 
 TIME_RANGES = ("all", "this_month", "this_week")
 
@@ -243,7 +243,7 @@ def neighborhood_ranking(trips: DataFrame) -> DataFrame:
     """Trip cities ranked by CO2; null and '' are their own groups (null has no top mode)."""
     stats = _city_mode_stats(trips)
     ranked = position_within(stats, [], [F.col("g").desc(), F.col("city").asc_nulls_last()],
-                             bucket=-F.col("g"), out="rank")
+                             bucket=-magnitude(F.col("g")), out="rank")
     return ranked.select(
         F.col("rank").cast("int").alias("rank"), "city", _kg(F.col("g")).alias("co2_saved_kg"),
         F.col("trips").cast("bigint").alias("trips"),
@@ -355,8 +355,8 @@ def team_leaderboard(trips: DataFrame, commuters: DataFrame, users: DataFrame, a
         users.select(F.col("id").alias("user_id"), "name"), "user_id")
     joined = rows.join(people, "commuter_id")
     order = {
-        "co2": ([F.col("g").desc(), F.col("commuter_id").asc()], -F.col("g")),
-        "points": ([F.col("points").desc(), F.col("commuter_id").asc()], -F.col("points")),
+        "co2": ([F.col("g").desc(), F.col("commuter_id").asc()], -magnitude(F.col("g"))),
+        "points": ([F.col("points").desc(), F.col("commuter_id").asc()], -magnitude(F.col("points"))),
         "name": ([F.col("name").asc_nulls_last(), F.col("commuter_id").asc()], None),
     }
     cols, bucket = order[sort]
@@ -535,7 +535,7 @@ def weekly_digest(commuters: DataFrame, users: DataFrame, trips: DataFrame, as_o
 def running_sum_ranks(counts: DataFrame) -> DataFrame:
     """rank = 1 + number of rows in the employer with a strictly greater total."""
     cum = running_sum_within(counts, ["employer_id"], [F.col("total_co2_saved_kg").desc()],
-                             bucket=-F.col("total_co2_saved_kg"), weight=F.col("k"), out="_cum")
+                             bucket=-magnitude(F.col("total_co2_saved_kg")), weight=F.col("k"), out="_cum")
     return cum.select("employer_id", "total_co2_saved_kg", (F.col("_cum") - F.col("k") + 1).alias("rank"))
 
 
