@@ -128,6 +128,17 @@ def _trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt
     return trips.unionByName(published.where(F.col("trip_date").isin(days)).select(*columns))
 
 
+def write_outcome(result: DataFrame, commuters: DataFrame, root: str, version: str) -> None:
+    """Write what an ingest result means for the stored tables; ``commuters`` is the raw snapshot it opened from."""
+    sinks.write_version(I.accepted_trips(result).withColumn("trip_date", F.to_date("created_at")), root, "trips",
+                        version, ("trip_date",))
+    for table, rows in {
+        "tx_ledger": I.ledger_entries(result), "point_transactions": I.earning_entries(result),
+        "rejects": I.rejected_requests(result), sinks.SNAPSHOTS: I.next_snapshot(commuters, result),
+    }.items():
+        sinks.write_version(rows, root, table, version)
+
+
 def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str, initial_base: str) -> DataFrame:
     """Ingest one batch against the latest published state and publish the outcome.
 
@@ -159,14 +170,8 @@ def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str
         quota = opening.join(quota, "commuter_id", "left_anti").unionByName(quota)
     sinks.write_version(written.select("seq", F.to_date("ts").alias("request_day")), root, "requests_seen", version,
                         ("request_day",))
-    sinks.write_version(I.accepted_trips(written).withColumn("trip_date", F.to_date("created_at")), root, "trips",
-                        version, ("trip_date",))
-    for table, rows in {
-        "tx_ledger": I.ledger_entries(written), "point_transactions": I.earning_entries(written),
-        "rejects": I.rejected_requests(written), "quota_state": quota,
-        sinks.SNAPSHOTS: I.next_snapshot(commuters, written),
-    }.items():
-        sinks.write_version(rows, root, table, version)
+    sinks.write_version(quota, root, "quota_state", version)
+    write_outcome(written, commuters, root, version)
     sinks.commit(spark, root, version)
     return written
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+from urllib.parse import urlencode
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -120,19 +121,32 @@ def test_replay_late_requests_equals_in_order_run(spark, sf001):
     assert spark_rows(final) == spark_rows(trip_jobs.final_state(in_order, settled))
 
 
-def test_message_log_text_lines_equal_table(spark, sf0001):
+@pytest.mark.parametrize("form", [False, True])
+def test_message_log_text_lines_equal_table(spark, sf0001, form):
+    """The log is rebuilt from the table with the webhook's field names, as JSON or form-encoded."""
     folder = _tmp("msg-log")
-    msgs = pq.read_table(os.path.join(sf0001, "messages.parquet")).to_pandas()
+    msgs = pq.read_table(os.path.join(sf0001, "messages.parquet")).to_pylist()
     with open(os.path.join(folder, "messages.txt"), "w") as fh:
-        for r in msgs.itertuples(index=False):
-            body = {"seq": int(r.seq), "sender": r.sender, "body": r.body, "num_media": r.num_media,
-                    "media_url": r.media_url, "media_type": r.media_type}
-            fh.write(r.ts.strftime("%Y-%m-%dT%H:%M:%S.%fZ") + " " + json.dumps(body, ensure_ascii=False) + "\n")
+        for r in msgs:
+            body = {"seq": r["seq"], "From": r["sender"], "Body": r["body"], "NumMedia": r["num_media"],
+                    "MediaUrl0": r["media_url"], "MediaContentType0": r["media_type"]}
+            text = urlencode({k: v for k, v in body.items() if v is not None}) if form else json.dumps(body, ensure_ascii=False)
+            fh.write(r["ts"].strftime("%Y-%m-%dT%H:%M:%S.%fZ") + " " + text + "\n")
     from_text = read_message_log(spark, os.path.join(folder, "messages.txt"), "text")
     from_table = chat_jobs.read_message_log(spark, sf0001)
     assert spark_rows(from_text) == spark_rows(from_table)
 
 
+def test_stream_validate_keeps_requests_of_any_age(spark, sf0001):
+    """Newest requests first, and the oldest ones delivered again at the end."""
+    df = pq.read_table(os.path.join(sf0001, "trip_requests.parquet")).to_pandas().sort_values("ts", ascending=False)
+    files = _tmp("val-late")
+    for i, part in enumerate([df.iloc[:len(df) // 2], df.iloc[len(df) // 2:], df.tail(50)]):
+        part.to_parquet(os.path.join(files, f"trip_requests_{i}.parquet"), index=False)
+    got = stream_jobs.stream_validate_requests(spark, files, _tmp("validate"), max_files=1, state_base=sf0001)
+    assert spark_rows(got) == spark_rows(trip_jobs.validate_trips(spark, sf0001))
+
+
 def test_process_chat_messages_one_reply_each(spark, sf0001):
     out = chat_jobs.process_chat_messages(spark, sf0001)
     n = read_table(spark, sf0001, "messages").select("seq").distinct().count()
@@ -141,6 +155,17 @@ def test_process_chat_messages_one_reply_each(spark, sf0001):
     assert out.where("intent <> 'trip' and trip_id is not null").count() == 0
 
 
+def test_chat_results_are_stored_once_and_told_in_stats(spark, sf0001):
+    root = _tmp("chat")
+    first = spark_rows(chat_jobs.process_chat_messages(spark, sf0001, root))
+    assert first == spark_rows(chat_jobs.process_chat_messages(spark, sf0001, root))
+    trips = sinks.read_published(spark, root, "trips")
+    earned = sinks.read_published(spark, root, "point_transactions").agg(F.sum("amount")).first()[0]
+    before = read_table(spark, sf0001, "commuters").agg(F.sum("total_points")).first()[0]
+    assert trips.count() == sum(r[6] is True for r in first) > 0
+    assert sinks.read_snapshot(spark, root).agg(F.sum("total_points")).first()[0] == before + earned
+
+
 def test_approx_daily_active_is_close(spark, odd):
     trips = decode_trips(read_table(spark, odd, "trips"))
     exact = trips.groupBy(F.col("trip_date").alias("day"), "city").agg(F.countDistinct("commuter_id").alias("n"))

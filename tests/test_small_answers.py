@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from greenmiles.functions.numeric import capped_percent
+from greenmiles.operators import chat
 from greenmiles.operators.asof import latest_at_or_before
+from greenmiles.operators.ordering import magnitude
 from greenmiles.plans import chat_jobs
 
 
@@ -27,3 +29,25 @@ def test_successful_links_are_confirmed(spark, sf0001):
     linked = {r.seq for r in chat_jobs.link_phones(spark, sf0001).collect()}
     confirmed = {r.seq for r in chat_jobs.build_replies(spark, sf0001).filter("reply like 'Your phone is linked%'").collect()}
     assert linked and confirmed == linked
+
+
+def test_stats_include_earlier_trips_of_the_inbox(spark):
+    """Messages and states made up for this test."""
+    at = dt.datetime(2026, 1, 5)
+    messages = spark.createDataFrame([(k, at + dt.timedelta(hours=k), c) for k, c in ((1, "a"), (5, "a"), (6, "b"))],
+                                     "seq long, ts timestamp, commuter_id string")
+    result = spark.createDataFrame(
+        [(3, at + dt.timedelta(hours=3), "a", True, 70, 9.5, 4, 1, "Green")],
+        "seq long, ts timestamp, commuter_id string, accepted boolean, total_points long, total_co2_saved_kg double, "
+        "streak int, shields int, badge string")
+    people = spark.createDataFrame([("a", 50, 8.0, 3, 0, None), ("b", None, None, None, 0, "Old")],
+                                   "id string, total_points long, total_co2_saved_kg double, current_streak int, "
+                                   "streak_shields int, badge string")
+    assert sorted(map(tuple, chat.state_at_messages(messages, result, people).collect())) == [
+        (1, 50, 8.0, 3, 0, "Newbie"), (5, 70, 9.5, 4, 1, "Green"), (6, 0, 0.0, 0, 0, "Old")]
+
+
+def test_ranking_buckets_follow_the_order(spark):
+    values = [-5.0, -0.5, 0.0, 0.5, 1.0, 900.0, 1e6, 1e6 + 1, 1e15]
+    found = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(magnitude(F.col("v"))).collect()]
+    assert found == sorted(found) and found[-1] < 64 * 64
