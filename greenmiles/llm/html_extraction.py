@@ -2,9 +2,9 @@
 
 For every element of a page the text density is its characters for each tag,
 lowered by the share of them that is link text. The element whose children's
-densities add up to the most holds the article; the least density on the way
-from it up to the body is the bar that the rest of the page must reach to count
-as article too.
+densities add up to the most holds the heart of the article. What lies beside it
+on the way up to the body is article too if it is written text rather than links:
+paragraphs and headings, or other text that is not far sparser than the heart.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ OUTSIDE = frozenset("""head title script style noscript template iframe object s
     select textarea input dialog menu audio video""".split())
 BLOCKS = frozenset("""address article aside blockquote body dd details div dl dt fieldset figcaption figure footer h1 h2 h3
     h4 h5 h6 header hgroup hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Elements that hold written text, unlike those that only lay out a page.
+WRITTEN = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd".split())
+#: Text beside the heart of an article belongs to it from this share of the heart's density on.
+SPARSE = 0.1
+#: So many characters directly in an element are written text whatever the element.
+SENTENCE = 80
 #: A start tag ends an open element of these kinds, unless one of the kinds after them lies between.
 LIST, TABLE = frozenset(("ul", "ol", "menu")), frozenset(("table",))
 ENDS = {"li": (frozenset(("li",)), LIST), "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
@@ -39,13 +45,15 @@ MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "outside", "chars", "links", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "outside", "chars", "links", "tags", "link_tags", "density",
+                 "block", "written")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.children: list[Element | str] = []
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.block, self.written = tag in BLOCKS, tag in WRITTEN  # itself or an element in it
 
 
 class Page(HTMLParser):
@@ -109,30 +117,67 @@ def in_order(root: Element) -> list[Element]:
     return found
 
 
-def measure(root: Element) -> None:
-    """Fill in the text density of every element."""
+def density(e: Element, share: float) -> float:
+    """Text density of a counted element; ``share`` is the part of the page's text that is link text."""
+    if not e.chars:
+        return 0.0
+    tags, text = max(e.tags, 1), max(e.chars - e.links, 1)
+    base = math.log(e.chars / text * e.links + share * e.chars + math.e)
+    ratio = e.chars / max(e.links, 1) * tags / max(e.link_tags, 1)
+    return e.chars / tags * max(0.0, math.log(ratio + 1)) / max(math.log(base + 1), 1e-9)
+
+
+def count(e: Element) -> None:
+    """Add up the text and tags of an element whose children are counted."""
+    e.chars = sum(len("".join(c.split())) for c in e.children if isinstance(c, str))
+    e.written |= e.chars >= SENTENCE
+    for c in e.children:
+        if isinstance(c, Element) and not c.outside:
+            e.chars += c.chars
+            e.links += c.links
+            e.tags += c.tags + 1
+            e.link_tags += c.link_tags
+            e.block |= c.block
+            e.written |= c.written
+    if e.tag == "a":
+        e.links, e.link_tags = e.chars, e.tags + 1
+
+
+def measure(root: Element) -> float:
+    """Fill in counts and text density of every element; returns the share of link text."""
     elements = in_order(root)
     for e in reversed(elements):
-        e.chars += sum(len("".join(c.split())) for c in e.children if isinstance(c, str))
-        if e.tag == "a":
-            e.links, e.link_tags = e.chars, e.tags + 1
-        if e.parent is not None:
-            e.parent.chars += e.chars
-            e.parent.links += e.links
-            e.parent.tags += e.tags + 1
-            e.parent.link_tags += e.link_tags
+        count(e)
     share = root.links / max(root.chars, 1)
     for e in elements:
-        if e.chars:
-            tags, text = max(e.tags, 1), max(e.chars - e.links, 1)
-            base = math.log(e.chars / text * e.links + share * e.chars + math.e)
-            ratio = e.chars / max(e.links, 1) * tags / max(e.link_tags, 1)
-            e.density = e.chars / tags * max(0.0, math.log(ratio + 1)) / max(math.log(base + 1), 1e-9)
+        e.density = density(e, share)
+    return share
+
+
+def stretches(parent: Element, share: float) -> list[Element]:
+    """The blocks in ``parent``; text and inline elements between two blocks count as one block."""
+    found: list[Element] = []
+    loose = None
+    for c in parent.children:
+        if isinstance(c, Element) and (c.outside or c.block):
+            loose = None
+            if not c.outside:
+                found.append(c)
+        else:
+            if loose is None:
+                loose = Element("div", parent, False)
+                found.append(loose)
+            loose.children.append(c)
+    for e in found:
+        if e.parent is parent and not e.chars:
+            count(e)
+            e.density = density(e, share)
+    return found
 
 
 def article_parts(root: Element) -> list[Element]:
     """The subtrees that hold the article, in page order."""
-    measure(root)
+    share = measure(root)
     elements = in_order(root)
     best = max(elements, key=lambda e: sum(c.density for c in e.children if isinstance(c, Element) and not c.outside))
     path, above = [], best
@@ -142,17 +187,16 @@ def article_parts(root: Element) -> list[Element]:
     for e in path:  # the page's own mark of its article settles how far up it reaches
         if e.tag in ("article", "main"):
             best = e
-    path = path[path.index(best):]
-    bar = min(e.density for e in path)
     if best.tag in ("article", "main"):
         return [best]
-    parts, open_ = [], [root]
-    while open_:
-        element = open_.pop()
-        if element is best or element not in path and element.density >= bar > 0:
-            parts.append(element)
-        elif element in path:
-            open_ += [c for c in reversed(element.children) if isinstance(c, Element) and not c.outside]
+    bar = min(SPARSE * best.density, *(e.density for e in path))
+    parts = [best]
+    for inner, outer in zip(path, path[1:]):
+        inner.block = True
+        beside = [e for e in stretches(outer, share) if e is inner or 0 < e.chars >= 2 * e.links]
+        own = [k for k, e in enumerate(beside) if e is inner or e.written or e.density >= bar > 0]
+        at = beside.index(inner)  # what lies between two parts of the article belongs to it
+        parts = beside[own[0]:at] + parts + beside[at + 1:own[-1] + 1]
     return parts
 
 

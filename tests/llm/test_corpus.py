@@ -158,6 +158,15 @@ def test_main_text_leaves_out_all_around_the_article():
     assert html_extraction.main_text(plain).count("\n\n") == 1
 
 
+def test_main_text_of_plain_divs_is_whole():
+    section = lambda size: "<div>" + f"<p>{('Some plain words. ' * 30)[:size]}</p>" * 6 + "</div>"
+    assert html_extraction.main_text("".join(map(section, (420, 400, 380)))).count("\n\n") == 17
+    page = ("<div><a>Home</a> <a>About</a></div><div><h1>Title</h1></div><div>By A. Writer</div>" + section(420)
+            + "Loose <b>text</b> with <a>a link</a>." + "<div><h2>Next</h2><p>Short.</p></div><div>(c)</div><div><a>More</a></div>")
+    found = html_extraction.main_text(page).split("\n\n")
+    assert found[:2] + found[8:] == ["Title", "By A. Writer", "Loose text with a link.", "Next", "Short."]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS + ", lang string")
     items = spark.createDataFrame([], "item_id long, text string")
