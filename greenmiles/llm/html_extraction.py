@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from .words import in_slices
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article.
-OUTSIDE = frozenset("""head title script style noscript template iframe object svg canvas nav footer aside form button
+OUTSIDE = frozenset("""head title script style noscript template iframe object svg canvas nav footer aside button
     select textarea input dialog menu audio video""".split())
 BLOCKS = frozenset("""address article aside blockquote body dd details div dl dt fieldset figcaption figure footer h1 h2 h3
     h4 h5 h6 header hgroup hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -37,22 +38,27 @@ LIST, TABLE = frozenset(("ul", "ol", "menu")), frozenset(("table",))
 ENDS = {"li": (frozenset(("li",)), LIST), "dt": (frozenset(("dt", "dd")), frozenset(("dl",))),
         "dd": (frozenset(("dt", "dd")), frozenset(("dl",))), "tr": (frozenset(("tr", "td", "th")), TABLE),
         "td": (frozenset(("td", "th")), TABLE), "th": (frozenset(("td", "th")), TABLE)}
-#: Words in class, id and role that mark notices, adverts, menus, sidebars and reader comments.
-MARKS = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|overlay
+#: Words in class, id and role that mark notices, adverts, menus, sidebars and reader comments. Names of wrappers and of
+#: building blocks have them too, so they count only where little of the page's text is; see :func:`leave_out_marked`.
+MARKS = re.compile(r"""(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|overlay
     |newsletter|subscribe|signup|nav\w*|menu\w*|breadcrumbs?|pagination|pager|toolbar|sidebar\w*|side-?bar|widget\w*|footer
     |site-?header|page-?header|masthead|topbar|comments?|commentlist|respond|disqus\w*|replies|share|sharing|social\w*
-    |related|recommended|skip-?link|complementary|contentinfo|navigation|search)(?:$|[\s_-])""", re.I | re.X)
+    |related|recommended|skip-?link|complementary|contentinfo|navigation|search)(?=$|[\s_-])""", re.I | re.X)
+REPLIES = frozenset("comment comments commentlist respond disqus replies".split())
+#: A mark is the name of a wrapper if it holds more than this share of the text; reader comments may well outgrow an article.
+WRAPPER, REPLIES_WRAPPER = 0.5, 0.9
 
 
 class Element:
     __slots__ = ("tag", "parent", "children", "outside", "chars", "links", "tags", "link_tags", "density",
-                 "block", "written")
+                 "block", "written", "marks")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
         self.children: list[Element | str] = []
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = 0.0
+        self.marks: frozenset[str] = frozenset()
         self.block, self.written = tag in BLOCKS, tag in WRITTEN  # itself or an element in it
 
 
@@ -77,9 +83,9 @@ class Page(HTMLParser):
         marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         page_header = tag == "header" and not self.within("article", "main")
         hidden = any(k == "hidden" for k, _ in attrs)
-        outside = (self.at.outside or tag in OUTSIDE or page_header or hidden
-                   or tag not in ("article", "main") and bool(MARKS.search(marks)))
-        element = Element(tag, self.at, outside)
+        element = Element(tag, self.at, self.at.outside or tag in OUTSIDE or page_header or hidden)
+        if tag not in ("article", "main"):
+            element.marks = frozenset(w.lower() for w in MARKS.findall(marks)) | ({tag} if tag == "form" else set())
         self.at.children.append(element)
         if tag not in VOID:
             self.at = element
@@ -117,6 +123,43 @@ def in_order(root: Element) -> list[Element]:
     return found
 
 
+def leave_out_marked(root: Element) -> None:
+    """Put marked elements and forms outside the article, but for those that hold most of the page's text.
+
+    Text is what the page's own ``article`` and ``main`` elements hold, or all
+    of it if that is little; links don't count. A mark also means nothing if
+    many elements bear it and hold most of the text together.
+    """
+    held: dict[Element, list[int]] = {}  # text, text of article and main, text but for reader comments
+    open_ = [(root, False, False, False)]
+    while open_:
+        e, link, core, reply = open_.pop()
+        link, reply = link or e.tag == "a", reply or not REPLIES.isdisjoint(e.marks)
+        core = core or e.tag in ("article", "main") and not reply
+        n = 0 if link else sum(len("".join(c.split())) for c in e.children if isinstance(c, str))
+        held[e] = [n, n * core, n * (not reply)]
+        open_ += [(c, link, core, reply) for c in e.children if isinstance(c, Element) and not c.outside]
+    for e in reversed(held):
+        if e.parent is not None:
+            held[e.parent] = [a + b for a, b in zip(held[e.parent], held[e])]
+    text, core, others = held[root]
+    kind = 1 if core and 4 * core >= others else 0
+    total = (text, core)[kind]
+    together: Counter[str] = Counter()
+    around: set[tuple[Element, str]] = set()
+    for e in reversed(held):
+        for mark in e.marks:
+            if (e, mark) not in around:  # no element in it bears the mark
+                together[mark] += held[e][kind]
+            above = e.parent
+            while above is not None and (above, mark) not in around:
+                around.add((above, mark))
+                above = above.parent
+    for e in held:
+        e.outside = any(max(held[e][kind], together[mark]) <= total * (REPLIES_WRAPPER if mark in REPLIES else WRAPPER)
+                        for mark in e.marks)
+
+
 def density(e: Element, share: float) -> float:
     """Text density of a counted element; ``share`` is the part of the page's text that is link text."""
     if not e.chars:
@@ -231,6 +274,7 @@ def blocks(root: Element) -> list[str]:
 def main_text(html: str | None) -> str:
     """The article of a page: blocks of text joined by an empty line; empty if there is none."""
     root = Page(html or "").root
+    leave_out_marked(root)
     return "\n\n".join(line for part in article_parts(root) for line in blocks(part))
 
 

@@ -167,6 +167,18 @@ def test_main_text_of_plain_divs_is_whole():
     assert found[:2] + found[8:] == ["Title", "By A. Writer", "Loose text with a link.", "Next", "Short."]
 
 
+def test_wrappers_named_after_sidebars_keep_their_article():
+    text = "".join(f"<p>{'Some plain words. ' * 9}{k}</p>" for k in range(6))
+    noise = "<div class='sidebar'><p>Side</p></div><form><p>Your mail</p></form><div class='comments'><article><p>Nice!</article></div>"
+    for page in (f"<div class='content-sidebar-wrap'><main>{text}</main>{noise}</div>",
+                 f"<div class='has-sidebar'><div>{text}</div>{noise}</div>",
+                 f"<form id='aspnetForm'><div>{text}</div><div class='sidebar'><p>Side</p></div></form>",
+                 text.replace("<p>", "<div class='elementor-widget'><p>").replace("</p>", "</p></div>") + noise,
+                 f"<article>{text}</article><div class='comments'><p>{'Nice! ' * 999}</p></div>",
+                 f"<div>{text}</div><ol class='comment-list'><li><article><p>{'Nice! ' * 300}</p></article></li></ol>"):
+        assert [x[-1] for x in html_extraction.main_text(page).split("\n\n")] == list("012345")
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS + ", lang string")
     items = spark.createDataFrame([], "item_id long, text string")
