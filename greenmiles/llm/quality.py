@@ -12,7 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -23,6 +23,9 @@ from .words import in_slices, split_words, utf8
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
+#: Measures are counted in steps of this size to find what is usual.
+STEPS = [0.01, 0.001, 0.001]
+USUAL = "lang string, n_texts long, " + ", ".join(f"low_{m} double, high_{m} double" for m in MEASURES)
 
 
 @lru_cache(maxsize=1)
@@ -95,29 +98,71 @@ def text_measures(text: Column | str, tokenizer: str) -> Column:
     return arrow_udf(in_slices(measure), ", ".join(kinds))(text)
 
 
+def shortest_half(values: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The closest two of the ascending ``values`` with more than half of the weight from one to the other."""
+    ends = np.cumsum(weights)
+    last = np.searchsorted(ends, ends - weights + ends[-1] // 2, "right")
+    first = np.flatnonzero(last < len(values))
+    best = first[np.argmin(values[last[first]] - values[first])]
+    return float(values[best]), float(values[last[best]])
+
+
+def usual_measures(measured: DataFrame) -> DataFrame:
+    """For each language its number of distinct texts and the shortest range of each measure that holds half of them.
+
+    Unlike quartiles, such a range stays with the ordinary texts when up to
+    half are junk of one kind. A source weighs as much as the square root of
+    its number of texts, so that neither one large source nor stray texts of
+    many small ones decide.
+    """
+    texts = measured.groupBy("lang", "text_hash").agg(F.min("source").alias("source"), *[F.max(m).alias(m) for m in MEASURES])
+    steps = F.array(*[F.struct(F.lit(k).alias("measure"), F.round(F.col(m) / STEPS[k]).cast("long").alias("step"))
+                      for k, m in enumerate(MEASURES)])
+    counts = texts.select("lang", "source", F.inline(steps)).groupBy("lang", "source", "measure", "step").count()
+    of_source = F.sum("count").over(Window.partitionBy("lang", "source", "measure"))
+    weights = counts.withColumn("weight", F.col("count") * F.round(1e9 / F.sqrt(of_source)).cast("long")).groupBy(
+        "lang", "measure", "step").agg(F.sum("count").alias("count"), F.sum("weight").alias("weight"))
+
+    def usual(steps: pa.Table) -> pa.Table:
+        row = {"lang": steps["lang"][0].as_py()}
+        for k, m in enumerate(MEASURES):
+            own = steps.filter(pc.equal(steps["measure"], k)).sort_by("step")
+            low, high = shortest_half(own["step"].to_numpy(), own["weight"].to_numpy())
+            row |= {"n_texts": pc.sum(own["count"]).as_py(), f"low_{m}": low * STEPS[k], f"high_{m}": high * STEPS[k]}
+        return pa.Table.from_pylist([row], pa.schema(
+            [("lang", pa.string()), ("n_texts", pa.int64())] + [(f"{e}_{m}", pa.float64()) for m in MEASURES for e in ("low", "high")]))
+
+    return weights.groupBy("lang").applyInArrow(usual, USUAL)
+
+
 def judge_quality(docs: DataFrame, tokenizer: str, min_words: int = 50, width: float = 4.0,
                   floor: float = 0.1) -> DataFrame:
     """Counts, tokenizer measures and verdict of each row of ``docs`` by ``doc_id``.
 
     ``base_failed``: fewer than ``min_words`` words, or over half of them in
-    repeated three-word windows. The others set the bands of their language
-    (column ``lang``; null is a language of its own): from the lower quartile
-    less ``width`` times the range between the quartiles to the upper one plus
-    as much, that range taken as at least ``floor`` of the median or, for
-    shares, ``floor`` itself over ``width``. ``kept`` is false outside any of
-    the three bands. Repeated rows stay repeated; other columns are left out.
+    repeated three-word windows. The distinct texts of the others set the bands
+    of their language (column ``lang``; null is a language of its own), with
+    regard to their ``source`` if there is such a column: the range of
+    :func:`usual_measures` and ``width`` times its length on either side, that
+    length taken as at least ``floor`` of the range's middle or, for shares,
+    ``floor`` itself over ``width``. Few texts tell little of what is usual, so
+    for n of them the sides are 1 + 5 / (n - 1) times as wide. ``kept`` is false
+    outside any of the three bands. Repeated rows stay repeated; other columns
+    are left out.
     """
-    measured = cut_lineage(docs.select("doc_id", "lang", text_measures("text", tokenizer).alias("m"))
-                           .select("doc_id", "lang", "m.*").withColumn("base_failed", F.expr(
+    source = F.col("source").cast("string") if "source" in docs.columns else F.lit(None).cast("string")
+    measured = cut_lineage(docs.select("doc_id", "lang", source.alias("source"), F.xxhash64("text").alias("text_hash"),
+                                       text_measures("text", tokenizer).alias("m"))
+                           .select("doc_id", "lang", "source", "text_hash", "m.*").withColumn("base_failed", F.expr(
                                f"n_words < {min_words} or 100 * n_repeat_words > 50 * n_words")))
-    quartiles = measured.filter("not base_failed").groupBy("lang").agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"q_{m}") for m in MEASURES])
+    usual = usual_measures(measured.filter("not base_failed"))
+    few = 1 + 5 / F.greatest(F.col("n_texts") - 1, F.lit(1))
     within = F.lit(True)
     for m in MEASURES:
-        low, middle, high = (F.col(f"q_{m}")[k] for k in range(3))
-        least = floor * middle / width if m == "chars_per_token" else F.lit(floor / width)
-        reach = width * F.greatest(high - low, least)
+        low, high = F.col(f"low_{m}"), F.col(f"high_{m}")
+        least = floor * (low + high) / 2 / width if m == "chars_per_token" else F.lit(floor / width)
+        reach = few * width * F.greatest(high - low, least)
         within = within & F.col(m).between(low - reach, high + reach)
-    return measured.join(quartiles, measured["lang"].eqNullSafe(quartiles["lang"]), "left").select(
+    return measured.join(F.broadcast(usual), measured["lang"].eqNullSafe(usual["lang"]), "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"),
         *MEASURES)

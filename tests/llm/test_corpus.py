@@ -108,6 +108,17 @@ def test_quality_counts_and_outliers(spark):
     assert {r.doc_id for r in found.filter("kept").collect()} == set(range(40))
 
 
+def test_junk_and_copies_do_not_set_the_quality_bands(spark):
+    pick = random.Random(8)
+    junk = lambda: " ".join("".join(chr(0x1F300 + pick.randrange(200)) for _ in range(3)) for _ in range(80))
+    docs = [(k, prose(k, 120), "en", f"s{k % 5}") for k in range(40)] + [(k, junk(), "en", "hot") for k in range(100, 120)]
+    docs += [(k, prose(k, 120), "de", "s") for k in range(200, 204)] + [(k, "the " + " ".join(
+        f"international{x}" for x in range(70)), "de", "s") for k in range(204, 230)]
+    found = quality.judge_quality(spark.createDataFrame(docs, DOCS + ", lang string, source string"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+    assert {r.doc_id for r in found.filter("kept and doc_id < 204").collect()} == {*range(40), *range(200, 204)}
+
+
 def test_languages_are_told_apart(spark):
     words = {"en": "the of and to in that was with for this", "de": "der die und nicht mit sich auf ist eine werden"}
     pick = random.Random(6)
