@@ -28,6 +28,8 @@ BLOCK_BYTES = 2048
 #: Texts up to this length are measured in front of a tail from each language: zstandard stores very short input as it is.
 SHORT_BYTES = 256
 TAIL_BYTES = 200
+#: Longer lines are cut for the dictionaries.
+PIECE_CHARS = 1500
 
 
 def letters(text: str) -> bytes:
@@ -40,8 +42,8 @@ def sample_languages(labelled: DataFrame, docs_per_language: int = 400,
     """(language, labelled rows, dictionary content) from rows with ``doc_id``, ``text`` and ``lang``.
 
     The content comes from the distinct lines of at most ``docs_per_language``
-    texts of each language, taken in the order of a hash of doc_id; row counts
-    cover all rows. Rows without a language or text teach nothing.
+    texts of each language, taken in the order of a hash of doc_id; long lines
+    are cut into pieces, so that one text can't fill it. Row counts cover all rows. Rows without a language or text teach nothing.
     """
     labelled = labelled.filter("lang is not null and text is not null")
     counts = dict(labelled.groupBy("lang").count().collect())
@@ -49,8 +51,8 @@ def sample_languages(labelled: DataFrame, docs_per_language: int = 400,
     chosen = labelled.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).filter(
         F.col("n") <= docs_per_language)
     lines = (labelled.join(F.broadcast(chosen.drop("n")), ["lang", "doc_id"], "left_semi")
-             .select("lang", F.explode(F.split("text", "\n")).alias("line"))
-             .filter(F.length("line").between(20, 1500)).distinct()
+             .select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"[^\n]{{1,{PIECE_CHARS}}}"), F.lit(0))).alias("line"))
+             .distinct()
              .withColumn("before", F.sum(F.octet_length("line")).over(
                  Window.partitionBy("lang").orderBy(F.xxhash64("line"), "line")))
              .filter(F.col("before") <= 2 * (dictionary_bytes + TAIL_BYTES)))

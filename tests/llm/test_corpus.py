@@ -131,6 +131,20 @@ def test_languages_are_told_apart(spark):
     assert {tuple(r) for r in odd.select("lang_pred", "score", "accepted").collect()} == {("und", 0.0, False)}
 
 
+def test_languages_of_long_or_short_lines_are_learned(spark):
+    words = {"en": "the of and to in that was with for this", "de": "der die und nicht mit sich auf ist eine werden",
+             "fr": "les des est dans pour que une sur pas avec"}
+    pick = random.Random(7)
+    text = lambda lang, size, gap=" ": gap.join(pick.choice(words[lang].split()) + " " + pick.choice(words[lang].split())
+                                                for _ in range(size))
+    docs = [(k, text("en", 400), "en") for k in range(9)] + [(k, text("de", 60, "\n"), "de") for k in range(9, 18)]
+    docs += [(k, text("fr", 30), "fr") for k in range(18, 27)]
+    languages = language_id.sample_languages(spark.createDataFrame(docs, DOCS + ", lang string"))
+    known = language_id.Languages(tuple(languages))
+    assert all(content for _, _, content in languages)
+    assert [known.predict(text(lang, 40))[0] for lang in ("en", "de", "fr")] == ["en", "de", "fr"]
+
+
 def test_archives_are_an_exact_round_trip(spark, tmp_path):
     pages = [(4, "<p>é</p>"), (2, "<p>é</p>"), (9, "<p>é</p>"), (1, None), (3, ""), (5, "x" * 300_000), (6, "a\r\n\r\nb"), (6, "a\r\n\r\nb")]
     frame = spark.createDataFrame([(*p, "http://a/\r\nb") for p in pages], "page_id long, html string, url string")
