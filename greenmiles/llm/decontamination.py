@@ -91,15 +91,17 @@ def phrase_starts(lists: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def near_starts(lists: list[np.ndarray], reach: int) -> np.ndarray:
-    """Positions of the rarest word that have all the others within ``reach`` words."""
+def near_starts(lists: list[np.ndarray], reach: int, first: np.ndarray) -> np.ndarray:
+    """Positions of the rarest word that have all the others within ``reach`` words in the same document."""
     lists = sorted(lists, key=len)
     found = lists[0]
     for own in lists[1:]:
         if not len(found):
             break
-        at = np.minimum(np.searchsorted(own, found - reach), len(own) - 1)
-        found = found[np.abs(own[at] - found) <= reach]
+        doc = np.searchsorted(first, found, "right") - 1
+        low = np.maximum(found - reach, first[doc])
+        at = own[np.minimum(np.searchsorted(own, low), len(own) - 1)]
+        found = found[(at >= low) & (at <= found + reach) & (at < first[doc + 1])]
     return found
 
 
@@ -122,7 +124,7 @@ def search_shard(words: dict[int, np.ndarray], items: list[tuple[str, list[int]]
                 for doc in np.unique(np.searchsorted(first, found, "right") - 1).tolist():
                     exact.setdefault(doc, {})[item_id] = None
             if reach:
-                for doc in np.unique(np.searchsorted(first, near_starts(lists, reach), "right") - 1).tolist():
+                for doc in np.unique(np.searchsorted(first, near_starts(lists, reach, first), "right") - 1).tolist():
                     near.setdefault(doc, {})[item_id] = None
     covered = np.concatenate([[0], (np.cumsum(marks) > 0).view(np.int8), [0]])
     edges = np.flatnonzero(np.diff(covered)).reshape(-1, 2)
@@ -180,26 +182,29 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = 10, reach: i
             .applyInArrow(search, MATCH))
 
 
-def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, reach: int = 0) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_hit`` and ``item_ids`` of each row of ``docs``.
 
     ``n_hit`` counts the words inside exact matches of any item's window, each
-    once; ``item_ids`` are those items' distinct ids in string order. A null
+    once; ``item_ids`` are those items' distinct ids in string order. With a
+    ``reach``, ``near_ids`` lists the other items found nearby. A null
     text has no words. Other columns of ``docs`` are left out; repeated rows
     and rows without a doc_id are documents of their own.
     """
     index = build_index(docs)
-    found = find_passages(index, items, window)
+    found = find_passages(index, items, window, reach)
+    ids = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
     whole = F.aggregate(
         F.array_sort(F.flatten(F.collect_list("spans"))),
         F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda a, s: F.struct((a["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["start"], a["end"]))).alias("n"),
                               F.greatest(a["end"], s["end"]).alias("end")), lambda a: a["n"])
     hits = found.groupBy("shard", "doc").agg(
-        whole.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"))
+        whole.alias("n_hit"), ids("item_ids").alias("item_ids"),
+        *([F.array_except(ids("near_ids"), ids("item_ids")).alias("near_ids")] if reach else []))
     rows = index.filter("term is null").select("shard", "positions", F.posexplode("doc_ids").alias("doc", "doc_id"))
     n_words = F.element_at("positions", F.col("doc") + 2) - F.element_at("positions", F.col("doc") + 1) - 1
     return rows.select("shard", "doc", "doc_id", n_words.cast("long").alias("n_words")).join(
         hits, ["shard", "doc"], "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        *[F.coalesce(c, F.array().cast("array<string>")).alias(c) for c in ("item_ids", "near_ids")[:2 if reach else 1]])

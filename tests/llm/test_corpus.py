@@ -52,6 +52,9 @@ def test_benchmark_passages_are_found_as_they_are_and_nearby(spark):
                                                key=repr)
     index = decontamination.build_index(spark.createDataFrame([(1, "only words four and short")], DOCS))
     assert rows(decontamination.find_passages(index, items, reach=4), "item_ids", "near_ids") == [([], ["2"])]
+    docs = spark.createDataFrame([(1, "only words four and short"), (2, "only words"), (3, "four short")], DOCS).coalesce(1)
+    assert rows(decontamination.mark_contaminated(docs, items, reach=4), "doc_id", "n_hit", "near_ids") == [
+        (1, 0, ["2"]), (2, 0, []), (3, 0, [])]
 
 
 def test_near_duplicates_form_groups(spark):
