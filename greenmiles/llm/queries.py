@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import run_dir
-from . import (decontamination, html_extraction, language_id, line_dedup, packing, quality, simhash, substring_dedup,
-               token_counts, warc)
+from . import (decontamination, html_extraction, language_id, line_dedup, packing, quality, resampling, simhash,
+               substring_dedup, token_counts, warc)
 
 RECORD_ID = "urn:page:"
 
@@ -93,3 +93,8 @@ def remove_shared_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document that go because an earlier document has the passage, and a digest of those that stay."""
     return substring_dedup.remove_repeated_passages(table(spark, base, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the rank of the tenth that is drawn."""
+    return resampling.resample(table(spark, base, "documents"), table(spark, base, "benchmark"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import xxhash
 
@@ -141,3 +143,64 @@ def document_tokens(text, tokenizer):
 
 def checksum(ids):
     return zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
+
+
+def periodic_runs(text):
+    """(start, length, period) of every run of a text, and the words that stay."""
+    words = WORD.findall(text or "")
+    found = {}
+    for period in range(1, len(words) // 3 + 1):
+        start = 0
+        for k in range(len(words) - period + 1):
+            if k == len(words) - period or words[k] != words[k + period]:
+                if k + period - start >= max(24, 3 * period):
+                    found.setdefault((start, k + period - start), period)  # the smallest period comes first
+                start = k + 1
+    runs = sorted((*where, period) for where, period in found.items())
+    gone = {k for start, length, period in runs for k in range(start + period, start + length)}
+    return runs, [w for k, w in enumerate(words) if k not in gone]
+
+
+def run_summary(doc_id, text):
+    """A row of the summary of runs."""
+    runs, kept = periodic_runs(text)
+    best = min(runs, key=lambda r: (-Fraction(r[1], r[2]), r[0], r[2]), default=(None,) * 3)
+    return (doc_id, len(runs), *best, 1000 * best[1] // best[2] if runs else None,
+            sha256("".join(f"{a},{b},{c}\n" for a, b, c in runs)), sha256(" ".join(kept)))
+
+
+def resampled(docs, target, percent=10, min_words=20, longest=1, buckets=10_000, seed=2024):
+    """(doc_id, features, weight, score, rank)."""
+
+    def features(text):
+        words = TERM.findall((text or "").translate(LOWER))
+        return [zlib.crc32(" ".join(words[k:k + n]).encode()) % buckets
+                for n in range(1, longest + 1) for k in range(len(words) - n + 1)]
+
+    s, t = (Counter(b for _, text in rows for b in features(text)) for rows in (docs, target))
+    all_s, all_t = s.total(), t.total()
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * (all_s + buckets) / ((s[b] + 1) * (all_t + buckets))))
+    rows = []
+    for doc_id, text in docs:
+        weight = sum(map(gain, features(text)))
+        h = int(sha256(f"{seed}:{doc_id}")[:8], 16)
+        score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
+        rows.append([doc_id, len(features(text)), weight, score, None])
+    fit = [r for r, (_, text) in zip(rows, docs) if r[3] is not None and len(TERM.findall(text or "")) >= min_words]
+    for rank, row in enumerate(sorted(fit, key=lambda r: (-r[3], r[0]))[:percent * len(fit) // 100], 1):
+        row[4] = rank
+    return [tuple(r) for r in rows]
+
+
+def chat_summary(conversations):
+    """(conv_id, turns, digest of turns, characters and digest of what the assistant says)."""
+    rows = defaultdict(list)
+    for conv_id, turn, role, text in conversations:
+        rows[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    found = []
+    for conv_id, turns in rows.items():
+        turns.sort()
+        said = "".join(text for *_, role, text in turns if role == "assistant")
+        found.append((conv_id, len(turns), sha256("".join(f"{role}\n{text}\n" for *_, role, text in turns)),
+                      len(said), sha256(said)))
+    return found
