@@ -173,7 +173,7 @@ def collapse_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_repeats: int
         raise ValueError(f"runs have at least {MIN_WORDS} words and {MIN_REPEATS} periods")
     docs = docs.drop("runs", "n_words", "n_removed", "kept").select(
         F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("row"), "text")
-    found = find_runs(docs.filter("text is not null"), min_words, min_repeats).select(
+    found = find_runs(docs, min_words, min_repeats).select(
         F.col("doc_id").alias("id"), F.col("row").alias("key"), "runs")
     joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("row") == F.col("key")), "left")
     repeats = F.transform("runs", lambda r: F.struct(
