@@ -91,12 +91,12 @@ def rebuild_commuter_state(spark: SparkSession, base: str, out_root: str | None
     commuters = sinks.read_snapshot(spark, root)
     if commuters is None:
         commuters = read_table(spark, base, "commuters")
-    version = sinks.new_version("rebuild")
+    version, number = sinks.new_version("rebuild"), sinks.next_commit(spark, root)
     state = G.rebuild_commuter_state(decode_trips(trips))
     sinks.write_version(state, root, "commuter_state", version)
     written = spark.read.schema(state.schema).parquet(f"{root}/commuter_state/version={version}")
     sinks.write_version(G.restore_snapshot(commuters, written), root, sinks.SNAPSHOTS, version)
-    sinks.commit(spark, root, version)
+    sinks.commit(spark, root, version, number)
     return written
 
 
@@ -110,11 +110,11 @@ SEEN = StructType().add("seq", "long").add("request_day", "date")
 PUBLISHED_TRIPS = StructType(list(SCHEMAS["trips"])).add("trip_date", "date")
 
 
-def _unseen(requests: DataFrame, seen: DataFrame | None, days: list[dt.date]) -> DataFrame:
-    """Requests that no published batch has handled; repeats carry the same seq and time."""
+def unseen(rows: DataFrame, seen: DataFrame | None, day_column: str, days: list[dt.date]) -> DataFrame:
+    """Requests or messages that no published run has handled; repeats carry the same seq and time."""
     if seen is None:
-        return requests
-    return requests.join(seen.where(F.col("request_day").isin(days)).select("seq"), "seq", "left_anti")
+        return rows
+    return rows.join(seen.where(F.col(day_column).isin(days)).select("seq"), "seq", "left_anti")
 
 
 def _trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt.date]) -> DataFrame:
@@ -152,8 +152,9 @@ def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str
     done = sinks.committed(spark, root).get(batch_id)
     if done:
         return spark.read.parquet(f"{root}/results/version={done}")
+    number = sinks.next_commit(spark, root)
     days = [r.day for r in requests.select(F.to_date("ts").alias("day")).distinct().collect()]
-    requests = _unseen(requests, sinks.read_published(spark, root, "requests_seen", SEEN), days)
+    requests = unseen(requests, sinks.read_published(spark, root, "requests_seen", SEEN), "request_day", days)
     stored = read_table(spark, initial_base, "trips")
     commuters = sinks.read_snapshot(spark, root)
     if commuters is None:
@@ -172,7 +173,7 @@ def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str
                         ("request_day",))
     sinks.write_version(quota, root, "quota_state", version)
     write_outcome(written, commuters, root, version)
-    sinks.commit(spark, root, version)
+    sinks.commit(spark, root, version, number)
     return written
 
 
@@ -227,7 +228,7 @@ def replay_late_requests(spark: SparkSession, base: str, split_seq_quantile: flo
     """
     from ..operators import wallet as W
     reqs = read_table(spark, base, "trip_requests").dropDuplicates(["seq"])
-    split = reqs.approxQuantile("seq", [split_seq_quantile], 0.0)[0]
+    split = reqs.approxQuantile("seq", [split_seq_quantile], 0.001)[0]
     first, second = reqs.where(F.col("seq") <= split), reqs.where(F.col("seq") > split)
     raw = read_table(spark, base, "commuters")
     commuters = decode_commuters(raw)

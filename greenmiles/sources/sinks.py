@@ -2,10 +2,11 @@
 
 Plain Parquet has no multi-table commit. Each run therefore writes its rows
 of every table under a version name of its own (``<table>/version=...``) and
-then creates one empty file in ``_commits`` that names the version. Readers
+then creates one numbered file in ``_commits`` that holds the version. Readers
 take committed versions only, so a run appears in all tables at once or not
 at all, nothing published is ever overwritten, and an interrupted run leaves
-files that nobody reads.
+files that nobody reads. Of two runs that started from the same state only the
+first can create the next number; the other fails and can run again.
 """
 
 from __future__ import annotations
@@ -30,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_values(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The whole numbers of ``column`` by which the table at ``path`` is partitioned."""
+    fs, folder = _fs_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [int(n.split("=", 1)[1]) for n in names if n.startswith(f"{column}=")]
+
+
 def _remove_own_staging(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created earlier in the same call."""
     fs, p = _fs_path(spark, path)
@@ -83,6 +91,12 @@ def new_version(run_id: str) -> str:
     return f"{run_id}-{uuid.uuid4().hex}"
 
 
+def next_commit(spark: SparkSession, root: str) -> int:
+    """The number of the next commit; take it before reading the state that a run goes on from."""
+    fs, folder = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}")
+    return len(fs.listStatus(folder)) if fs.exists(folder) else 0
+
+
 def committed(spark: SparkSession, root: str) -> dict[str, str]:
     """Run id -> version of all published runs under ``root``, the latest commit last.
 
@@ -91,12 +105,16 @@ def committed(spark: SparkSession, root: str) -> dict[str, str]:
     fs, folder = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(folder):
         return {}
+    read = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
     versions: dict[str, str] = {}
-    for name in sorted(f.getPath().getName() for f in fs.listStatus(folder)):
-        version = name.split("-", 1)[1]
-        run_id = version.rsplit("-", 1)[0]
-        versions.pop(run_id, None)
-        versions[run_id] = version
+    for path in sorted((f.getPath() for f in fs.listStatus(folder)), key=lambda p: p.getName()):
+        stream = fs.open(path)
+        version = read(stream, "UTF-8")
+        stream.close()
+        if version:  # none while a run is just being committed
+            run_id = version.rsplit("-", 1)[0]
+            versions.pop(run_id, None)
+            versions[run_id] = version
     return versions
 
 
@@ -105,12 +123,19 @@ def write_version(df: DataFrame, root: str, table: str, version: str, partition_
     df.write.partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/{table}/version={version}")
 
 
-def commit(spark: SparkSession, root: str, version: str) -> None:
-    """Publish everything written under ``version``."""
-    fs, folder = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}")
-    number = len(fs.listStatus(folder)) if fs.exists(folder) else 0
-    _, path = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}/{number:010d}-{version}")
-    fs.create(path, False).close()
+def commit(spark: SparkSession, root: str, version: str, number: int | None = None) -> None:
+    """Publish everything written under ``version``.
+
+    ``number`` is that of :func:`next_commit` when the run read its opening
+    state; the commit fails if another run has been published since. Leave it
+    out for rows that don't depend on what is published.
+    """
+    if number is None:
+        number = next_commit(spark, root)
+    fs, path = _fs_path(spark, f"{root.rstrip('/')}/{COMMITS}/{number:010d}")
+    out = fs.create(path, False)
+    out.write(version.encode())
+    out.close()
 
 
 def publish(spark: SparkSession, root: str, run_id: str, tables: dict[str, DataFrame]) -> None:

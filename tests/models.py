@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -368,3 +369,54 @@ def onboard(base):
             emp, mode = None, None
         out[s["seq"]] = (reason is None, reason, role, city, mode, emp)
     return out
+
+
+def chat_trips(base):
+    """Chat trips of linked commuters one by one: {seq: state after the trip}, with the last trip before each message."""
+    number = re.compile(r"[0-9]+(\.[0-9]+)?")
+    words = (("cycl", "cycle"), ("bike", "cycle"), ("bus", "bus"), ("walk", "walk"), ("foot", "walk"), ("metro", "metro"),
+             ("train", "metro"), ("carpool", "carpool"))
+    newest = {}
+    for t in table(base, "trips").to_dict("records"):
+        newest[t["commuter_id"]] = max(t["created_at"].date(), newest.get(t["commuter_id"], dt.date.min))
+    state = {}
+    for c in table(base, "commuters").to_dict("records"):
+        try:
+            last = dt.date.fromisoformat((c["last_trip_date"] or "")[:10])
+        except ValueError:
+            last = newest.get(c["id"])
+        state[c["id"]] = dict(g=kg_grams(c["total_co2_saved_kg"]) or 0, p=int(c["total_points"] or 0), last=last,
+                              streak=int(c["current_streak"] or 0), shields=int(c["streak_shields"] or 0), badge=c["badge"])
+    senders = resolve(base)
+    raw = {r["seq"]: r for r in table(base, "messages").to_dict("records")}
+    trips, questions = {}, {}
+    for m in norm_messages(base):
+        cid, text = senders[m["seq"]][1], m["text"]
+        if cid is None:
+            continue
+        s = state[cid]
+        if any(w in text for w in ("help", "hi", "hello")):
+            continue
+        if any(w in text for w in ("stats", "score", "my points")):
+            questions[m["seq"]] = (cid, s["p"], s["g"] / 1000, s["streak"], s["shields"], s["badge"])
+            continue
+        mode, found = next((mode for w, mode in words if w in text), None), number.search(text)
+        if "leaderboard" in text or "top" in text or mode is None or not found or not float(found[0]) > 0:
+            continue
+        r = raw[m["seq"]]
+        media = re.match(r"\d+", r["num_media"] or "")
+        photo = bool(media) and int(media[0]) > 0 and (r["media_type"] or "").startswith("image/")
+        day, before = m["ts"].date(), s["streak"]
+        gap = None if s["last"] is None else (day - s["last"]).days
+        used = gap is not None and gap > 1 and s["shields"] > 0
+        s["streak"] = 1 if gap is None else before if gap == 0 else before + 1 if gap == 1 or used else 1
+        awarded = s["streak"] > before and s["streak"] % 7 == 0
+        s["shields"] += awarded - used
+        s["last"] = day
+        g = grams_exact(FACTOR[mode], float(found[0]))
+        s["g"] += g
+        s["p"] += (earned := points(g, mode, s["streak"], photo))
+        held, s["badge"] = s["badge"], badge(s["g"])
+        trips[m["seq"]] = (cid, mode, float(found[0]), g / 1000, earned, s["g"] / 1000, s["p"], s["streak"], s["shields"],
+                           used, awarded, s["badge"], (held or "Newbie") != s["badge"])
+    return trips, questions

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from greenmiles.functions.numeric import capped_percent
 from greenmiles.operators import chat
-from greenmiles.operators.asof import latest_at_or_before
+from greenmiles.operators.asof import latest_before
 from greenmiles.operators.ordering import magnitude
 from greenmiles.plans import chat_jobs
 
@@ -20,9 +20,9 @@ def test_percent_of_a_tiny_goal_is_capped(spark):
 
 def test_numeric_ties_are_broken_as_numbers(spark):
     at = dt.datetime(2026, 1, 5)
-    events = spark.createDataFrame([("c", at, 9), ("c", at, 10)], "k string, t timestamp, n long")
-    probes = spark.createDataFrame([(1, "c", at)], "seq long, k string, t timestamp")
-    assert [r.n for r in latest_at_or_before(probes, events, "k", "t", "t", ["n"], "seq", "n").collect()] == [10]
+    events = spark.createDataFrame([("c", at, 9, "a"), ("c", at, 10, "b"), ("c", at, 12, "c")], "k string, t timestamp, n long, v string")
+    probes = spark.createDataFrame([(n, "c", at) for n in (8, 10, 11)], "n long, k string, t timestamp")
+    assert sorted(map(tuple, latest_before(probes, events, "k", "t", "n", ["v"]).collect())) == [(8, None), (10, "a"), (11, "b")]
 
 
 def test_successful_links_are_confirmed(spark, sf0001):
@@ -44,7 +44,7 @@ def test_stats_include_earlier_trips_of_the_inbox(spark):
                                    "id string, total_points long, total_co2_saved_kg double, current_streak int, "
                                    "streak_shields int, badge string")
     assert sorted(map(tuple, chat.state_at_messages(messages, result, people).collect())) == [
-        (1, 50, 8.0, 3, 0, "Newbie"), (5, 70, 9.5, 4, 1, "Green"), (6, 0, 0.0, 0, 0, "Old")]
+        (1, 50, 8.0, 3, 0, None), (5, 70, 9.5, 4, 1, "Green"), (6, 0, 0.0, 0, 0, "Old")]
 
 
 def test_ranking_buckets_follow_the_order(spark):
