@@ -144,6 +144,15 @@ def apply_settings(commuters: DataFrame, updates: DataFrame) -> DataFrame:
         F.coalesce("rejected_updates", F.lit(0)).cast("bigint").alias("rejected_updates"))
 
 
+def with_settings(commuters: DataFrame, applied: DataFrame) -> DataFrame:
+    """Commuter rows with the settings that :func:`apply_settings` found."""
+    fields = ("monthly_goal_kg", "notify_enabled", "notify_hour")
+    new = applied.select(F.col("commuter_id").alias("id"), F.struct(*fields).alias("_new"))
+    return commuters.join(new, "id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c)
+        for c in commuters.columns])
+
+
 def rejected_settings(commuters: DataFrame, updates: DataFrame) -> DataFrame:
     """Updates that changed nothing, with their reason."""
     valid = _setting_validity()

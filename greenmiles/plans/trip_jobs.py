@@ -117,7 +117,7 @@ def unseen(rows: DataFrame, seen: DataFrame | None, day_column: str, days: list[
     return rows.join(seen.where(F.col(day_column).isin(days)).select("seq"), "seq", "left_anti")
 
 
-def _trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt.date]) -> DataFrame:
+def trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt.date]) -> DataFrame:
     """Stored and published trips of the given UTC days; other days' files are skipped."""
     columns = SCHEMAS["trips"].fieldNames()
     first, end = (min(days), max(days) + dt.timedelta(days=1)) if days else (dt.date(1970, 1, 1),) * 2
@@ -128,13 +128,20 @@ def _trips_of_days(stored: DataFrame, published: DataFrame | None, days: list[dt
     return trips.unionByName(published.where(F.col("trip_date").isin(days)).select(*columns))
 
 
-def write_outcome(result: DataFrame, commuters: DataFrame, root: str, version: str) -> None:
-    """Write what an ingest result means for the stored tables; ``commuters`` is the raw snapshot it opened from."""
+def write_outcome(result: DataFrame, commuters: DataFrame, root: str, version: str,
+                  snapshot: DataFrame | None = None, debits: DataFrame | None = None) -> None:
+    """Write what an ingest result means for the stored tables; ``commuters`` is the raw snapshot it opened from.
+
+    Pass the next ``snapshot`` if more than trips changed it, and ``debits`` for points spent meanwhile.
+    """
+    points = I.earning_entries(result)
     sinks.write_version(I.accepted_trips(result).withColumn("trip_date", F.to_date("created_at")), root, "trips",
                         version, ("trip_date",))
     for table, rows in {
-        "tx_ledger": I.ledger_entries(result), "point_transactions": I.earning_entries(result),
-        "rejects": I.rejected_requests(result), sinks.SNAPSHOTS: I.next_snapshot(commuters, result),
+        "tx_ledger": I.ledger_entries(result),
+        "point_transactions": points if debits is None else points.unionByName(debits),
+        "rejects": I.rejected_requests(result),
+        sinks.SNAPSHOTS: I.next_snapshot(commuters, result) if snapshot is None else snapshot,
     }.items():
         sinks.write_version(rows, root, table, version)
 
@@ -161,17 +168,14 @@ def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str
         commuters = I.fill_last_trip(read_table(spark, initial_base, "commuters"), stored)
     opening = sinks.read_latest(spark, root, "quota_state")
     published = sinks.read_published(spark, root, "trips", PUBLISHED_TRIPS)
-    result = I.ingest_trips(requests, decode_commuters(commuters), _trips_of_days(stored, published, days),
+    result = I.ingest_trips(requests, decode_commuters(commuters), trips_of_days(stored, published, days),
                             quota_opening=opening)
     version = sinks.new_version(batch_id)
     sinks.write_version(result, root, "results", version)
     written = spark.read.schema(result.schema).parquet(f"{root}/results/version={version}")
-    quota = T.quota_state(T.flag_over_quota(requests, opening=opening))
-    if opening is not None:
-        quota = opening.join(quota, "commuter_id", "left_anti").unionByName(quota)
     sinks.write_version(written.select("seq", F.to_date("ts").alias("request_day")), root, "requests_seen", version,
                         ("request_day",))
-    sinks.write_version(quota, root, "quota_state", version)
+    sinks.write_version(T.next_quota_state(requests, opening), root, "quota_state", version)
     write_outcome(written, commuters, root, version)
     sinks.commit(spark, root, version, number)
     return written

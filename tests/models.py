@@ -107,7 +107,8 @@ def duplicates(base):
     return out
 
 
-def settle(base, kinds=None):
+def settle(base, kinds=None, earned=()):
+    """Wallet requests one by one; ``earned`` has (ts, commuter, points) that come in meanwhile."""
     reqs, commuters, catalog = table(base, "wallet_requests"), table(base, "commuters"), table(base, "reward_catalog")
     people = {c["id"]: c for c in commuters.to_dict("records")}
     items = {i["id"]: i for i in catalog.to_dict("records")}
@@ -115,7 +116,12 @@ def settle(base, kinds=None):
     frz = {cid: int(c["streak_freeze_count"] or 0) for cid, c in people.items()}
     stock = {iid: int(i["stock"] or 0) for iid, i in items.items()}
     out = {}
-    for r in distinct_sorted(reqs):
+    events = [(ts, 0, 0, (cid, points)) for ts, cid, points in earned]
+    events += [(r["ts"], 1, r["seq"], r) for r in distinct_sorted(reqs)]
+    for _, spends, _, r in sorted(events, key=lambda e: e[:3]):
+        if not spends:
+            bal[r[0]] += r[1]
+            continue
         if kinds and r["kind"] not in kinds:
             continue
         cid = r["commuter_id"]
