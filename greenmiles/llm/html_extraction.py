@@ -45,13 +45,15 @@ MARKS = re.compile(r"""(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|co
     |site-?header|page-?header|masthead|topbar|comments?|commentlist|respond|disqus\w*|replies|share|sharing|social\w*
     |related|recommended|skip-?link|complementary|contentinfo|navigation|search)(?=$|[\s_-])""", re.I | re.X)
 REPLIES = frozenset("comment comments commentlist respond disqus replies".split())
+#: Inside an article a marked element stays from this share of the article's density on, unless its text is mostly links.
+DENSE = 0.5
 #: A mark is the name of a wrapper if it holds more than this share of the text; reader comments may well outgrow an article.
 WRAPPER, REPLIES_WRAPPER = 0.5, 0.9
 
 
 class Element:
     __slots__ = ("tag", "parent", "children", "outside", "chars", "links", "tags", "link_tags", "density",
-                 "block", "written", "marks")
+                 "block", "written", "marks", "anchor")
 
     def __init__(self, tag: str, parent: Element | None, outside: bool):
         self.tag, self.parent, self.outside = tag, parent, outside
@@ -59,6 +61,7 @@ class Element:
         self.chars = self.links = self.tags = self.link_tags = 0
         self.density = 0.0
         self.marks: frozenset[str] = frozenset()
+        self.anchor = True  # all marks are in the id, which inside an article names a place in its text
         self.block, self.written = tag in BLOCKS, tag in WRITTEN  # itself or an element in it
 
 
@@ -68,6 +71,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None, False)
+        self.open: Counter[str] = Counter()  # open elements by tag
         last = html.rfind("<")
         unfinished = last >= 0 and ">" not in html[last:] and re.match(r"[a-zA-Z/!?]", html[last + 1:last + 2])
         self.feed(html[:last] if unfinished else html)
@@ -80,15 +84,19 @@ class Page(HTMLParser):
             self.end(frozenset(("p",)), frozenset(("button", "object", "td", "th")))
         if tag in ENDS:
             self.end(*ENDS[tag])
-        marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        page_header = tag == "header" and not self.within("article", "main")
+        named, anchors = (frozenset(w.lower() for k, v in attrs if k in kinds for w in MARKS.findall(v or ""))
+                          for kinds in (("class", "role"), ("id",)))
+        page_header = tag == "header" and not (self.open["article"] or self.open["main"])
         hidden = any(k == "hidden" for k, _ in attrs)
         element = Element(tag, self.at, self.at.outside or tag in OUTSIDE or page_header or hidden)
-        if tag not in ("article", "main"):
-            element.marks = frozenset(w.lower() for w in MARKS.findall(marks)) | ({tag} if tag == "form" else set())
+        element.marks = named | anchors | ({tag} if tag == "form" else set())
+        element.anchor = not named and tag != "form"
+        if tag in ("article", "main"):
+            element.marks &= REPLIES
         self.at.children.append(element)
         if tag not in VOID:
             self.at = element
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -99,19 +107,17 @@ class Page(HTMLParser):
 
     def end(self, tags: frozenset[str], stop: frozenset[str]) -> None:
         """Close the innermost open element of ``tags`` and all in it, unless one of ``stop`` lies between."""
-        element = self.at
+        if not any(self.open[tag] for tag in tags):
+            return
+        closed, element = [], self.at
         while element.parent is not None and element.tag not in stop:
+            closed.append(element.tag)
             if element.tag in tags:
                 self.at = element.parent
+                self.open.subtract(closed)
                 return
             element = element.parent
 
-    def within(self, *tags: str) -> bool:
-        element: Element | None = self.at
-        while element is not None and element.tag not in tags:
-            element = element.parent
-        return element is not None
-
 
 def in_order(root: Element) -> list[Element]:
     """The elements of the article's part of the page, parents before children."""
@@ -128,23 +134,30 @@ def leave_out_marked(root: Element) -> None:
 
     Text is what the page's own ``article`` and ``main`` elements hold, or all
     of it if that is little; links don't count. A mark also means nothing if
-    many elements bear it and hold most of the text together.
+    many elements bear it and hold most of the text together. Inside an article
+    or main element headings, paragraphs and ids name what the text is about;
+    other marked elements stay if they are about as dense as the article.
     """
+    measure(root)
     held: dict[Element, list[int]] = {}  # text, text of article and main, text but for reader comments
-    open_ = [(root, False, False, False)]
+    within: dict[Element, Element | None] = {}  # the article or main element around each marked one
+    open_: list[tuple[Element, bool, Element | None, bool]] = [(root, False, None, False)]
     while open_:
         e, link, core, reply = open_.pop()
+        if e.marks:
+            within[e] = core
         link, reply = link or e.tag == "a", reply or not REPLIES.isdisjoint(e.marks)
-        core = core or e.tag in ("article", "main") and not reply
+        if e.tag in ("article", "main") and not reply:
+            core = e
         n = 0 if link else sum(len("".join(c.split())) for c in e.children if isinstance(c, str))
-        held[e] = [n, n * core, n * (not reply)]
+        held[e] = [n, n * (core is not None), n * (not reply)]
         open_ += [(c, link, core, reply) for c in e.children if isinstance(c, Element) and not c.outside]
     for e in reversed(held):
         if e.parent is not None:
             held[e.parent] = [a + b for a, b in zip(held[e.parent], held[e])]
-    text, core, others = held[root]
-    kind = 1 if core and 4 * core >= others else 0
-    total = (text, core)[kind]
+    text, core_text, others = held[root]
+    kind = 1 if core_text and 4 * core_text >= others else 0
+    total = (text, core_text)[kind]
     together: Counter[str] = Counter()
     around: set[tuple[Element, str]] = set()
     for e in reversed(held):
@@ -155,7 +168,10 @@ def leave_out_marked(root: Element) -> None:
             while above is not None and (above, mark) not in around:
                 around.add((above, mark))
                 above = above.parent
-    for e in held:
+    for e, article_around in within.items():
+        if article_around is not None and (e.tag in WRITTEN or REPLIES.isdisjoint(e.marks) and (
+                e.anchor or e.density >= DENSE * article_around.density and e.chars >= 2 * e.links)):
+            continue
         e.outside = any(max(held[e][kind], together[mark]) <= total * (REPLIES_WRAPPER if mark in REPLIES else WRAPPER)
                         for mark in e.marks)
 
@@ -172,6 +188,7 @@ def density(e: Element, share: float) -> float:
 
 def count(e: Element) -> None:
     """Add up the text and tags of an element whose children are counted."""
+    e.links = e.tags = e.link_tags = 0
     e.chars = sum(len("".join(c.split())) for c in e.children if isinstance(c, str))
     e.written |= e.chars >= SENTENCE
     for c in e.children:
@@ -231,7 +248,9 @@ def article_parts(root: Element) -> list[Element]:
         if e.tag in ("article", "main"):
             best = e
     if best.tag in ("article", "main"):
-        return [best]
+        beside = best.parent.children if best.parent is not None else [best]
+        return [e for e in beside if e is best or isinstance(e, Element) and e.tag == best.tag and not e.outside
+                and e.density >= DENSE * best.density]
     bar = min(SPARSE * best.density, *(e.density for e in path))
     parts = [best]
     for inner, outer in zip(path, path[1:]):
