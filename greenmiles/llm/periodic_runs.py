@@ -34,6 +34,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(29)
 
 
+def short_period(hashes: np.ndarray, at: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
+    """Whether a block and all that its tile looks at have a period of up to BLOCK words, which the first octave finds."""
+    whole = np.zeros(len(at), bool)
+    for period in range(1, BLOCK + 1):
+        same = at + 2 * size + period <= last
+        for here in (at, at + size, at + 2 * size):
+            same[same] = hashes[here[same]] == hashes[here[same] + period]
+        whole |= same
+    return whole
+
+
 def recurring_blocks(codes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each octave: block length, texts and starts of blocks that recur one period of the octave later.
 
@@ -60,6 +71,8 @@ def recurring_blocks(codes: np.ndarray, first: np.ndarray) -> Iterator[tuple[int
             for period in octave:
                 later = np.minimum(at + period, last)
                 found |= (hashes[at] == hashes[later]) & (later == at + period)
+        if octave.start > 1:
+            found[found] = ~short_period(hashes, at[found], last[found], size)
         yield size, own[found], block[found] * size
         size, octave = octave.stop - 1, range(octave.stop, 2 * octave.stop - 1)
 
@@ -111,15 +124,21 @@ def solve_tile(codes: list[int], before: int, size: int) -> Iterator[tuple[int,
     whole stretch has it.
     """
     ahead = z_function(codes[before:])
-    back = None
-    for period in range(1 if size == BLOCK else size + 1, 2 * size + 1):
-        if period >= len(ahead) or ahead[period] < size:
-            continue
-        if any(period % p == 0 and ahead[p] + p >= period + size for p in range(1, min(size, period - 1) + 1)):
-            continue
-        if back is None:  # what precedes the block, then all up to the last copy's start, both from right to left
-            back = z_function(codes[:before][::-1] + [-1] + codes[:before + 2 * size][::-1])
-            end = before + 1 + min(len(codes), before + 2 * size)
+    octave = range(1 if size == BLOCK else size + 1, min(2 * size + 1, len(ahead)))
+    periods = [p for p in octave if ahead[p] >= size]
+    if not periods:
+        return
+    if size == BLOCK:
+        shorter = periods
+    else:  # the smallest period of block and nearest copy divides all others that matter
+        shorter = [next((p for p in range(1, size + 1) if ahead[p] + p > 2 * size), octave.stop)]
+    periods = [p for p in periods if not any(d < p and p % d == 0 and ahead[d] + d >= p + size for d in shorter)]
+    if not periods:
+        return
+    # what precedes the block, then all up to the last copy's start, both from right to left
+    back = z_function(codes[:before][::-1] + [-1] + codes[:before + 2 * size][::-1]) if before else None
+    end = before + 1 + min(len(codes), before + 2 * size)
+    for period in periods:
         yield period, -back[end - before - period] if before else 0, min(ahead[period], 2 * size)
 
 
