@@ -124,7 +124,6 @@ def identify_languages(docs: DataFrame, languages: list[tuple[str, int, bytes]],
     ``min_margin``. Other columns stay, but for columns of these three names.
     """
     docs = docs.drop("lang_pred", "score", "accepted")
-    found = docs.select("*", language("text", languages).alias("_language"))
-    return found.select(*docs.columns, F.col("_language.lang").alias("lang_pred"), F.col("_language.score"),
-                        ((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= min_margin))
-                        .alias("accepted"))
+    found = docs.select(F.struct("*").alias("doc"), language("text", languages).alias("found"))
+    return found.select("doc.*", F.col("found.lang").alias("lang_pred"), "found.score",
+                        ((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= min_margin)).alias("accepted"))

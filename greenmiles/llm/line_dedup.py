@@ -83,35 +83,35 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
     Columns of ``docs`` with one of the three names are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("lines", "dropped", "kept").withColumns(
-        {"_text": F.coalesce("text", F.lit("")), "_row": F.xxhash64("text")})
+    docs = docs.drop("lines", "dropped", "kept").select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("row"))
+    text = F.coalesce("doc.text", F.lit(""))
     bounds = docs.agg(F.percentile_approx("doc_id", [k / batches for k in range(1, batches)], 1000)).first()[0] or []
     batch = reduce(lambda found, bound: found + (F.col("doc_id") <= bound).cast("int"), bounds, F.lit(0))
 
-    lines = F.transform(F.split("_text", "\n"), line_key)
+    lines = F.transform(F.split(text, "\n"), line_key)
     hashed = F.transform(lines, lambda x, i: F.when(F.length(x) >= min_length, F.struct(
         i.alias("at"), F.xxhash64(x).alias("high"), F.xxhash64(F.lit(1), x).alias("low"))))
     path = run_dir(spark, "line-keys")
     (docs.filter("doc_id is not null")
-     .select("doc_id", "_row", batch.alias("batch"), F.explode(F.filter(hashed, lambda x: x.isNotNull())).alias("line"))
-     .select("doc_id", "_row", "line.*", "batch")
+     .select("doc_id", "row", batch.alias("batch"), F.explode(F.filter(hashed, lambda x: x.isNotNull())).alias("line"))
+     .select("doc_id", "row", "line.*", "batch")
      .write.partitionBy("batch").parquet(path))
-    keys = spark.read.schema("doc_id long, _row long, at int, high long, low long, batch int").parquet(path)
+    keys = spark.read.schema("doc_id long, row long, at int, high long, low long, batch int").parquet(path)
 
     runs = LineRuns(spark)
     for k in range(batches):
         runs.add(keys.filter(F.col("batch") == k).select(*KEY, "doc_id").distinct())
     # stored, so that Spark can split the join of a line that very many documents hold
     repeated, _ = store(runs.rows().filter(F.col("n_docs") >= min_docs).select(*KEY, "keeper"), "repeated-lines")
-    lost = (keys.join(repeated, KEY).filter("doc_id != keeper").groupBy("doc_id", "_row")
-            .agg(F.array_sort(F.collect_set("at")).alias("_lost")))
+    lost = (keys.join(repeated, KEY).filter("doc_id != keeper").groupBy("doc_id", "row")
+            .agg(F.array_sort(F.collect_set("at")).alias("lost")))
 
-    kept = docs.join(lost, ["doc_id", "_row"], "left").withColumn("lines", F.split("_text", "\n"))
+    kept = docs.join(lost, ["doc_id", "row"], "left").withColumn("lines", F.split(text, "\n"))
     # the lines between two lost ones: each begins after a lost line and ends before the next
-    edges = F.concat(F.array(F.lit(-1)), F.col("_lost"), F.array(F.size("lines")))
-    between = F.flatten(F.transform(F.sequence(F.lit(1), F.array_size("_lost") + 1), lambda k: F.slice(
+    edges = F.concat(F.array(F.lit(-1)), F.col("lost"), F.array(F.size("lines")))
+    between = F.flatten(F.transform(F.sequence(F.lit(1), F.array_size("lost") + 1), lambda k: F.slice(
         "lines", F.element_at(edges, k) + 2, F.element_at(edges, k + 1) - F.element_at(edges, k) - 1)))
     return kept.select(
-        *[c for c in docs.columns if c not in ("_text", "_row")], "lines",
-        F.coalesce(F.array_size("_lost"), F.lit(0)).alias("dropped"),
-        F.when(F.col("_lost").isNull(), F.col("_text")).otherwise(F.array_join(between, "\n")).alias("kept"))
+        "doc", "lines", F.coalesce(F.array_size("lost"), F.lit(0)).alias("dropped"),
+        F.when(F.col("lost").isNull(), text).otherwise(F.array_join(between, "\n")).alias("kept"),
+    ).select("doc.*", "lines", "dropped", "kept")

@@ -172,8 +172,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     ``docs`` with one of the three names are replaced.
     """
     names = [c for c in docs.columns if c not in ("n_words", "n_removed", "kept")]
-    docs = docs.select(*names, F.xxhash64("text").alias("_row"))
-    known = docs.filter("doc_id is not null and text is not null").select("doc_id", F.col("_row").alias("row"), "text")
-    spans = repeated_spans(known, length).withColumnRenamed("row", "_row")
-    return (docs.join(spans, ["doc_id", "_row"], "left")
-            .select(*names, without_spans("text", "spans").alias("_cut")).select(*names, "_cut.*"))
+    docs = docs.select(F.struct(*names).alias("doc"), "doc_id", F.xxhash64("text").alias("row"))
+    known = docs.select("doc_id", "row", "doc.text").filter("doc_id is not null and text is not null")
+    return (docs.join(repeated_spans(known, length), ["doc_id", "row"], "left")
+            .select("doc", without_spans("doc.text", "spans").alias("cut")).select("doc.*", "cut.*"))
