@@ -126,13 +126,19 @@ def top_employers(trips: DataFrame, commuters: DataFrame, employers: DataFrame,
 
 # ---------------------------------------------------------------- days, hours, weeks
 
+def on_days(trips: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Trips of the given UTC days; a range of ``created_at`` lets the scan skip files and row groups."""
+    return trips.where((F.col("created_at") >= F.lit(first_day).cast("timestamp"))
+                       & (F.col("created_at") < F.lit(last_day + dt.timedelta(days=1)).cast("timestamp")))
+
+
 def day_counter(trips: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per UTC day in [first_day, last_day]: CO2, trips, distinct commuters, top trip city.
 
     The top city has the most grams, ties to the smaller text, null last;
     a null or '' winner, or a day without trips, reports 'Bengaluru'.
     """
-    base = trips.groupBy("trip_date", "city", "commuter_id").agg(
+    base = on_days(trips, first_day, last_day).groupBy("trip_date", "city", "commuter_id").agg(
         _sum_grams().alias("g"), F.count(F.lit(1)).alias("n"))
     per_city = base.groupBy("trip_date", "city").agg(F.sum("g").alias("g"))
     top = per_city.groupBy("trip_date").agg(
@@ -421,8 +427,7 @@ def goal_progress(commuters: DataFrame, trips: DataFrame, as_of: dt.datetime) ->
     """This calendar month's CO2 per active commuter and percent of their monthly goal."""
     start = dt.date(as_of.year, as_of.month, 1)
     end = dt.date(start.year + (start.month // 12), start.month % 12 + 1, 1)
-    month = trips.where((F.col("trip_date") >= F.lit(start)) & (F.col("trip_date") < F.lit(end))) \
-        .groupBy("commuter_id").agg(_sum_grams().alias("g"))
+    month = on_days(trips, start, end - dt.timedelta(days=1)).groupBy("commuter_id").agg(_sum_grams().alias("g"))
     active = commuters.where(F.coalesce("is_active", F.lit(True))).select(
         F.col("id").alias("commuter_id"), F.col("monthly_goal_kg").alias("goal_kg"))
     out = active.join(month, "commuter_id", "left")

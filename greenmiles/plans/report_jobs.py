@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from ..operators import participation as P
 from ..operators import reports as R
 from ..session import run_dir
-from ..sources.sinks import read_carbon_log, upsert_carbon_log
+from ..sources.sinks import path_exists, read_carbon_log, upsert_carbon_log, write_days
 from ..sources.tables import load_commuter_state, load_trips, read_table
 from .period import AS_OF, FIRST_DAY, months_between
 
@@ -174,3 +175,37 @@ def audit_export(spark: SparkSession, base: str, out_path: str | None = None) ->
     path = out_path or f"{run_dir(spark, 'audit-csv')}/audit"
     export_audit_csv(trip_audit(spark, base), path)
     return spark.read.option("header", True).csv(path)
+
+
+NUMBERS = "commuter_id string, employer_id string, number long"
+PARTICIPATION = "employer_id string, part long, bitmap binary, date date"
+
+
+def roll_up_participation(spark: SparkSession, base: str, root: str, since: dt.date | None = None) -> DataFrame:
+    """Write who took part on each day from ``since`` on, and return the whole rollup.
+
+    Commuters new to an employer are numbered first; numbers given before stay.
+    """
+    commuters, path = _c(spark, base), f"{root}/commuter_numbers"
+    known = spark.read.schema(NUMBERS).parquet(path) if path_exists(spark, path) else None
+    P.number_commuters(commuters, known).write.mode("append").parquet(path)
+    trips = read_table(spark, base, "trips")
+    if since is not None:
+        trips = trips.where(F.col("created_at") >= F.lit(since).cast("timestamp"))
+    write_days(P.daily_participation(trips.select("commuter_id", F.to_date("created_at").alias("trip_date")), commuters,
+                                     spark.read.schema(NUMBERS).parquet(path)), f"{root}/participation")
+    return spark.read.schema(PARTICIPATION).parquet(f"{root}/participation")
+
+
+def active_commuters(spark: SparkSession, base: str, out_root: str | None = None, since: dt.date | None = None) -> DataFrame:
+    """Different commuters of each employer on each day and in the 7 and 30 days ending with it.
+
+    The daily rollup under ``out_root`` is brought up to date first, see
+    :func:`roll_up_participation`; the counts come from it alone.
+    """
+    rollup = roll_up_participation(spark, base, out_root or run_dir(spark, "participation"), since)
+    employers = read_table(spark, base, "employers")
+    first, last = rollup.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return P.active_commuters(rollup, employers.limit(0), FIRST_DAY, FIRST_DAY)
+    return P.active_commuters(rollup, employers, first, last)

@@ -49,6 +49,11 @@ def _write_dynamic(df: DataFrame, path: str, partition_cols: list[str]) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
+def write_days(df: DataFrame, path: str) -> None:
+    """Replace the days that ``df`` has rows for in a table partitioned by ``date``."""
+    _write_dynamic(df, path, ["date"])
+
+
 # ---------------------------------------------------------------- carbon log
 
 def read_carbon_log(spark: SparkSession, path: str) -> DataFrame:
