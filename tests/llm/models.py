@@ -172,8 +172,11 @@ def run_summary(doc_id, text):
 def resampled(docs, target, percent=10, min_words=20, longest=1, buckets=10_000, seed=2024):
     """(doc_id, features, weight, score, rank)."""
 
+    def words_of(text):
+        return TERM.findall((text or "").translate(LOWER))
+
     def features(text):
-        words = TERM.findall((text or "").translate(LOWER))
+        words = words_of(text)
         return [zlib.crc32(" ".join(words[k:k + n]).encode()) % buckets
                 for n in range(1, longest + 1) for k in range(len(words) - n + 1)]
 
@@ -186,7 +189,7 @@ def resampled(docs, target, percent=10, min_words=20, longest=1, buckets=10_000,
         h = int(sha256(f"{seed}:{doc_id}")[:8], 16)
         score = None if doc_id is None else weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))
         rows.append([doc_id, len(features(text)), weight, score, None])
-    fit = [r for r, (_, text) in zip(rows, docs) if r[3] is not None and len(TERM.findall(text or "")) >= min_words]
+    fit = [r for r, (_, text) in zip(rows, docs) if r[3] is not None and len(words_of(text)) >= min_words]
     for rank, row in enumerate(sorted(fit, key=lambda r: (-r[3], r[0]))[:percent * len(fit) // 100], 1):
         row[4] = rank
     return [tuple(r) for r in rows]
