@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ..operators import gamification as G
 from ..operators import ingest as I
+from ..operators import ledger as L
 from ..operators import trips as T
 from ..session import cut_lineage, run_dir
 from ..sources import sinks
@@ -58,6 +59,21 @@ def stamp_ledger(spark: SparkSession, base: str, out_root: str | None = None) ->
     return stamped.drop("ts")
 
 
+def repair_ledger(spark: SparkSession, base: str, out_root: str | None = None, run_id: str = "repair") -> DataFrame:
+    """Give every stored trip a hash by which it can be verified; one row per trip says what was done.
+
+    Publishes the whole repaired ``trips`` and ``tx_ledger``, and the ledger rows
+    whose trip is gone as ``tx_ledger_set_aside``.
+    """
+    root = out_root or run_dir(spark, "repaired-ledger")
+    trips, ledger = read_table(spark, base, "trips"), read_table(spark, base, "tx_ledger")
+    assigned = cut_lineage(L.assign_hashes(trips, ledger))
+    sinks.publish(spark, root, run_id, {
+        "trips": L.repaired_trips(trips, assigned), "tx_ledger": L.repaired_ledger(trips, ledger, assigned),
+        "tx_ledger_set_aside": L.rows_without_trip(trips, ledger)})
+    return assigned
+
+
 def compute_streaks(spark: SparkSession, base: str) -> DataFrame:
     return G.compute_streaks(load_trips(spark, base))
 
