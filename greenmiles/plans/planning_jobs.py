@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rules import FACTORS_G_PER_KM
+from ..operators import carpools as C
 from ..operators import planning as P
-from ..session import run_dir
+from ..operators.open_data import open_figures
+from ..session import cut_lineage, run_dir
 from ..sources import sinks
 from ..sources.tables import load_trips, read_table
 
@@ -44,3 +46,15 @@ def restate_carbon(spark: SparkSession, base: str, out_root: str | None = None)
     sinks.publish(spark, out_root or run_dir(spark, "restated"), "restated",
                   {"restated_trips": rows.select(*stored.columns)})
     return P.restate_carbon(restated)
+
+
+def publish_open_data(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Figures for the public, each of ten commuters or more; they replace those in ``open_data``."""
+    figures = cut_lineage(open_figures(load_trips(spark, base)))
+    sinks.publish(spark, out_root or run_dir(spark, "open-data"), "open-data", {"open_data": figures})
+    return figures
+
+
+def match_carpools(spark: SparkSession, base: str) -> DataFrame:
+    """Colleagues who could share a car to work, in as few cars as possible."""
+    return C.match_carpools(C.riders(read_table(spark, base, "trip_requests"), read_table(spark, base, "commuters")))

@@ -17,7 +17,7 @@ from .conftest import assert_same, duck, spark_rows
 from .helpers import frame
 
 
-@pytest.mark.parametrize("name", ["mode_shift", "standardise_cities"])
+@pytest.mark.parametrize("name", ["mode_shift", "standardise_cities", "publish_open_data"])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_job_matches_reference_sql(spark, request, name, which):
     base = request.getfixturevalue(which)
