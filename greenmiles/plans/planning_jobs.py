@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.rules import FACTORS_G_PER_KM
 from ..operators import carpools as C
 from ..operators import planning as P
+from ..operators.dropouts import predict_dropouts as chances_of_dropout
 from ..operators.open_data import open_figures
 from ..session import cut_lineage, run_dir
 from ..sources import sinks
@@ -58,3 +59,8 @@ def publish_open_data(spark: SparkSession, base: str, out_root: str | None = Non
 def match_carpools(spark: SparkSession, base: str) -> DataFrame:
     """Colleagues who could share a car to work, in as few cars as possible."""
     return C.match_carpools(C.riders(read_table(spark, base, "trip_requests"), read_table(spark, base, "commuters")))
+
+
+def predict_dropouts(spark: SparkSession, base: str, start: dt.date = dt.date(2026, 1, 12)) -> DataFrame:
+    """Commuters by their chance of logging no trip in the two weeks from ``start``, to remind them in time."""
+    return chances_of_dropout(read_table(spark, base, "trips"), start)
