@@ -76,7 +76,8 @@ def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
 
 def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFrame,
                  quota_limit: int = TRIP_QUOTA_LIMIT, quota_hours: int = TRIP_QUOTA_HOURS,
-                 quota_opening: DataFrame | None = None, id_namespace: int = 0) -> DataFrame:
+                 quota_opening: DataFrame | None = None, id_namespace: int = 0,
+                 quota_flags: DataFrame | None = None) -> DataFrame:
     """Admit, score and number all requests; one row per distinct seq (see RESULT_COLUMNS).
 
     ``trip_number`` is the trip's position among the commuter's accepted
@@ -88,12 +89,15 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
 
     ``commuters`` is the decoded snapshot, ``stored_trips`` the raw stored
     trips (for the day's modes and the last-trip fallback),
-    ``quota_opening`` the quota windows left open by an earlier batch.
+    ``quota_opening`` the quota windows left open by an earlier batch, or
+    ``quota_flags`` the requests' own windows if ``flag_over_quota`` has found them.
     ``id_namespace`` separates the ids of requests whose seq comes from
     another source (chat messages).
     """
     reqs = distinct_requests(requests)
-    quota = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening, distinct=True).select("seq", "over_quota")
+    if quota_flags is None:
+        quota_flags = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening, distinct=True)
+    quota = quota_flags.select("seq", "over_quota")
     state = _opening_state(commuters, stored_trips)
     r = reqs.withColumn("tx_hash", tx_hash_for(HASHED)).join(quota, "seq", "left").join(state, "commuter_id", "left")
     shape = _trip_shape(F.col("legs"), F.col("mode"), F.col("distance_km"))
@@ -188,10 +192,19 @@ def fill_last_trip(commuters_raw: DataFrame, stored_trips: DataFrame) -> DataFra
         "last_trip_date", F.coalesce("_newest", "last_trip_date")).select(*commuters_raw.columns)
 
 
+def last_trip() -> Column:
+    """Aggregate: what a commuter's snapshot holds after the newest of some accepted trips."""
+    return F.max_by(F.struct("total_co2_saved_kg", "total_points", "streak", "shields", "badge", "ts"),
+                    F.when(F.col("accepted"), F.struct("ts", "seq")))
+
+
 def next_snapshot(commuters_raw: DataFrame, result: DataFrame) -> DataFrame:
     """The commuter snapshot after the batch: totals, streak, shields, badge and last trip."""
-    last = result.where("accepted").groupBy("commuter_id").agg(F.max_by(F.struct(
-        "total_co2_saved_kg", "total_points", "streak", "shields", "badge", "ts"), F.struct("ts", "seq")).alias("l"))
+    return move_snapshot(commuters_raw, result.where("accepted").groupBy("commuter_id").agg(last_trip().alias("l")))
+
+
+def move_snapshot(commuters_raw: DataFrame, last: DataFrame) -> DataFrame:
+    """The snapshot moved on to the :func:`last_trip` ``l`` of each ``commuter_id`` that has one."""
     j = commuters_raw.join(last, commuters_raw["id"] == last["commuter_id"], "left").drop("commuter_id")
     has = F.col("l").isNotNull()
     return j.select(

@@ -76,7 +76,8 @@ def process_requests(signups: DataFrame, updates: DataFrame, trips: DataFrame, w
         return rows.where(~early).drop("begins"), rows.where(early).drop("begins")
 
     (updates, early_updates), (trips, early_trips), (wallet, early_wallet) = map(from_signup, (updates, trips, wallet))
-    result = I.ingest_trips(trips, decode_commuters(people), stored_trips, quota_opening=quota_opening)
+    windows = cut_lineage(T.flag_over_quota(trips, opening=quota_opening, distinct=True))
+    result = I.ingest_trips(trips, decode_commuters(people), stored_trips, quota_flags=windows)
     opening = people.select(F.col("id").alias("commuter_id"), F.coalesce("total_points", F.lit(0)).alias("opening"))
     earned = result.where("accepted").join(opening, "commuter_id").select(
         "commuter_id", "ts", (F.col("total_points") - F.col("opening")).alias("points"))
@@ -101,4 +102,4 @@ def process_requests(signups: DataFrame, updates: DataFrame, trips: DataFrame, w
     events = events.join(opening, "commuter_id", "left").select(
         "kind", "seq", "ts", "commuter_id", "accepted", "reason", "points", (F.col("opening") + F.col("_run")).alias("balance"))
     return Outcome(events, onboarded, result, settled, _next_commuters(people, result, settings, settled),
-                   T.next_quota_state(trips, quota_opening))
+                   T.next_quota_state(windows, quota_opening))

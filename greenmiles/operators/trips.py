@@ -325,9 +325,9 @@ def quota_state(flags: DataFrame) -> DataFrame:
         "commuter_id", "w.window_start", "w.window_rank")
 
 
-def next_quota_state(requests: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def next_quota_state(flags: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """The windows open after a batch, those of commuters without requests in it included."""
-    state = quota_state(flag_over_quota(requests, opening=opening))
+    state = quota_state(flags)
     return state if opening is None else opening.join(state, "commuter_id", "left_anti").unionByName(state)
 
 

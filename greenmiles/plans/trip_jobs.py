@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from ..operators import gamification as G
 from ..operators import ingest as I
 from ..operators import ledger as L
+from ..operators import replay as P
 from ..operators import trips as T
+from ..operators import wallet as W
 from ..session import cut_lineage, run_dir
 from ..sources import sinks
 from ..sources.schemas import SCHEMAS
@@ -184,14 +186,15 @@ def run_batch(spark: SparkSession, requests: DataFrame, root: str, batch_id: str
         commuters = I.fill_last_trip(read_table(spark, initial_base, "commuters"), stored)
     opening = sinks.read_latest(spark, root, "quota_state")
     published = sinks.read_published(spark, root, "trips", PUBLISHED_TRIPS)
+    flags = cut_lineage(T.flag_over_quota(requests, opening=opening))
     result = I.ingest_trips(requests, decode_commuters(commuters), trips_of_days(stored, published, days),
-                            quota_opening=opening)
+                            quota_flags=flags)
     version = sinks.new_version(batch_id)
     sinks.write_version(result, root, "results", version)
     written = spark.read.schema(result.schema).parquet(f"{root}/results/version={version}")
     sinks.write_version(written.select("seq", F.to_date("ts").alias("request_day")), root, "requests_seen", version,
                         ("request_day",))
-    sinks.write_version(T.next_quota_state(requests, opening), root, "quota_state", version)
+    sinks.write_version(T.next_quota_state(flags, opening), root, "quota_state", version)
     write_outcome(written, commuters, root, version)
     sinks.commit(spark, root, version, number)
     return written
@@ -212,7 +215,6 @@ def publish_trip_batch(spark: SparkSession, base: str, out_root: str | None = No
 
 def final_state(snapshot_raw: DataFrame, settled: DataFrame) -> DataFrame:
     """Commuter state after trips and wallet settlement: points net of debits, freezes bought."""
-    from ..operators import wallet as W
     debits = settled.where("accepted").groupBy("commuter_id").agg(F.sum("points_debited").alias("_debit"))
     freezes = W.freeze_counts(settled, snapshot_raw)
     s = snapshot_raw.join(debits, snapshot_raw["id"] == debits["commuter_id"], "left").drop("commuter_id")
@@ -241,12 +243,12 @@ def replay_late_requests(spark: SparkSession, base: str, split_seq_quantile: flo
 
     Requests are taken in arrival (seq) order as two batches. A request of
     the second batch older than its commuter's newest request of the first
-    batch is late. Those commuters are re-ingested from the opening state
-    over all their requests in event order, and the wallets of their
-    employers are settled again; everyone else keeps the batch results.
-    Returns the final commuter state, which equals an in-order run.
+    batch is late. Those commuters go back to their state before the day of
+    their earliest late request, and only their requests since then are
+    ingested again, in event order; the wallets of their employers are settled
+    again. Everyone else keeps the batch results. Returns the final commuter
+    state, which equals an in-order run.
     """
-    from ..operators import wallet as W
     reqs = read_table(spark, base, "trip_requests").dropDuplicates(["seq"])
     split = reqs.approxQuantile("seq", [split_seq_quantile], 0.001)[0]
     first, second = reqs.where(F.col("seq") <= split), reqs.where(F.col("seq") > split)
@@ -255,24 +257,28 @@ def replay_late_requests(spark: SparkSession, base: str, split_seq_quantile: flo
     stored = read_table(spark, base, "trips")
     wallet = read_table(spark, base, "wallet_requests")
     catalog = read_table(spark, base, "reward_catalog")
-    r1 = I.ingest_trips(first, commuters, stored)
-    newest = first.groupBy("commuter_id").agg(F.max("ts").alias("_newest"))
-    late = second.join(newest, "commuter_id").where(F.col("ts") < F.col("_newest")).select("commuter_id").distinct()
-    snap1 = cut_lineage(I.next_snapshot(raw, r1))
-    stored1 = stored.unionByName(I.accepted_trips(r1).select(*SCHEMAS["trips"].fieldNames()))
-    opening = T.quota_state(T.flag_over_quota(first))
-    r2 = I.ingest_trips(second.join(late, "commuter_id", "left_anti"), decode_commuters(snap1), stored1,
-                        quota_opening=opening)
-    batch_snapshot = cut_lineage(I.next_snapshot(snap1, r2))
+
+    flags = cut_lineage(T.flag_over_quota(first, distinct=True))
+    done = I.ingest_trips(first, commuters, stored, quota_flags=flags)
+    states = cut_lineage(P.day_states(done, flags))
+    late = cut_lineage(P.replay_days(second, states))
+
+    snapshot = cut_lineage(I.next_snapshot(raw, done))
+    others = I.ingest_trips(second.join(late, "commuter_id", "left_anti"), decode_commuters(snapshot),
+                            stored.unionByName(I.accepted_trips(done)), quota_opening=T.quota_state(flags))
+    snapshot = cut_lineage(I.next_snapshot(snapshot, others))
     # Fold groups are single commuters or one employer's contenders, so none
     # straddles the affected scope: requests outside it settle as in the batch run.
-    scope = cut_lineage(_wallet_scope(wallet, commuters, late))
+    scope = cut_lineage(_wallet_scope(wallet, commuters, late.select("commuter_id")))
     outside = wallet.join(scope.select("seq"), "seq", "left_anti")
-    batch_wallets = W.settle(outside, decode_commuters(batch_snapshot), catalog)
-    replayed = I.ingest_trips(reqs.join(late, "commuter_id", "left_semi"), commuters, stored)
-    final_results = cut_lineage(r1.join(late, "commuter_id", "left_anti").unionByName(r2).unionByName(replayed))
-    snapshot = cut_lineage(I.next_snapshot(raw, final_results))
+    batch_wallets = W.settle(outside, decode_commuters(snapshot), catalog)
+
+    people, windows = P.reopen(raw, states, late)
+    people = cut_lineage(people)
+    since = late.agg(F.min("from_day")).first()[0]
+    again = reqs.where(F.col("ts") >= F.lit(since).cast("timestamp")).join(late, "commuter_id").where(
+        F.to_date("ts") >= F.col("from_day")).select(*reqs.columns)
+    replayed = I.ingest_trips(again, decode_commuters(people), stored, quota_opening=windows)
+    snapshot = cut_lineage(snapshot.join(people, "id", "left_anti").unionByName(I.next_snapshot(people, replayed)))
     resettled = W.settle(scope, decode_commuters(snapshot), catalog)
-    wallets = batch_wallets.unionByName(resettled)
-    return final_state(snapshot, wallets)
-
+    return final_state(snapshot, batch_wallets.unionByName(resettled))
