@@ -8,6 +8,7 @@ level that is full is compacted into one run of the next level.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from .storage import store
 SPACE = " \t\n\x0b\x0c\r"
 KEY = ["high", "low"]
 RUN = "high long, low long, n_docs long, keeper long"
+#: Lets a scan of buckets with one file each rely on their order.
+SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 def line_key(line: Column) -> Column:
@@ -31,44 +34,69 @@ class LineRuns:
 
     A run has a row for each line key: in how many documents its batches held
     it, and the document to keep it, which only the run that first saw the
-    key knows.
+    key knows. Runs are tables in equal buckets of keys, each bucket sorted, so
+    that merging with them neither moves nor sorts their rows again.
     """
 
     def __init__(self, spark: SparkSession, fanout: int = 4):
         self.spark, self.fanout, self.folder = spark, fanout, run_dir(spark, "line-runs")
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[str]] = [[]]
         self.written = 0
 
     def _write(self, rows: DataFrame, level: int) -> None:
         path = f"{self.folder}/run-{self.written}"
+        name = re.sub("[^a-z0-9]", "_", "/".join(path.split("/")[-2:]).lower())
         self.written += 1
-        rows.repartition(*KEY).sortWithinPartitions(*KEY).write.parquet(path)
+        before = self.spark.conf.get(SORTED_BUCKETS, "false")
+        self.spark.conf.set(SORTED_BUCKETS, "true")
+        try:
+            rows.write.bucketBy(self.buckets, *KEY).sortBy(*KEY).saveAsTable(name, path=path)
+        finally:
+            self.spark.conf.set(SORTED_BUCKETS, before)
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(path)
+        self.levels[level].append(name)
 
-    def rows(self, paths: list[str] | None = None) -> DataFrame:
+    def names(self) -> list[str]:
+        return [name for level in self.levels for name in level]
+
+    def rows(self, names: list[str] | None = None) -> DataFrame:
         """One row for each key of the given runs, or of all."""
-        paths = [p for level in self.levels for p in level] if paths is None else paths
-        runs = self.spark.read.schema(RUN).parquet(*paths) if paths else self.spark.createDataFrame([], RUN)
-        return runs.groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+        runs = [self.spark.table(name) for name in (self.names() if names is None else names)]
+        return reduce(DataFrame.unionByName, runs or [self.spark.createDataFrame([], RUN)]).groupBy(*KEY).agg(
+            F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+
+    def merged(self, lines: DataFrame) -> DataFrame:
+        """The run that a batch of lines makes: keys that no run holds get the batch's largest doc_id as keeper."""
+        batch = lines.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        for name in self.names():
+            known = self.spark.table(name).select(*KEY, F.lit(True).alias("known"))
+            batch = batch.join(known.hint("merge"), KEY, "left").select(
+                *KEY, "n_docs", F.when(F.col("known").isNull(), F.col("keeper")).alias("keeper"))
+        return batch
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of ``high``, ``low`` and ``doc_id``, one row for each document and line key.
 
-        Keys that no run holds are kept by their largest doc_id in this batch.
         Known keys keep the document of the earlier batch and are only counted.
         """
-        batch = lines.groupBy(*KEY).agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-        if self.written:
-            known = self.rows().select(*KEY)
-            batch = batch.join(known.withColumn("known", F.lit(True)), KEY, "left").select(
-                *KEY, "n_docs", F.when(F.col("known").isNull(), F.col("keeper")).alias("keeper"))
-        self._write(batch, 0)
+        self._write(self.merged(lines), 0)
         for level in range(len(self.levels)):
             if len(self.levels[level]) >= self.fanout:
                 full, self.levels[level] = self.levels[level], []
                 self._write(self.rows(full), level + 1)
+                self._forget(full)
+
+    def _forget(self, names: list[str]) -> None:
+        """Take runs of this object out of the catalog; their files stay in the shared folder."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def close(self) -> None:
+        """Take all runs out of the catalog, once nothing reads them any more."""
+        self._forget(self.names())
+        self.levels = [[]]
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40, batches: int = 4) -> DataFrame:
@@ -103,6 +131,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_length: int = 40
         runs.add(keys.filter(F.col("batch") == k).select(*KEY, "doc_id").distinct())
     # stored, so that Spark can split the join of a line that very many documents hold
     repeated, _ = store(runs.rows().filter(F.col("n_docs") >= min_docs).select(*KEY, "keeper"), "repeated-lines")
+    runs.close()
     lost = (keys.join(repeated, KEY).filter("doc_id != keeper").groupBy("doc_id", "row")
             .agg(F.array_sort(F.collect_set("at")).alias("lost")))
 

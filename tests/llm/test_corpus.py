@@ -42,6 +42,22 @@ def test_shared_lines_stay_in_the_largest_document_only(spark):
         models.shared_lines(docs), key=repr)
 
 
+def test_line_runs_merge_without_moving_or_sorting_their_rows(spark):
+    lines = spark.range(600).selectExpr("id % 70 AS high", "id % 3 AS low", "id AS doc_id")
+    runs = line_dedup.LineRuns(spark, fanout=3)
+    runs.add(lines.filter("doc_id >= 400"))
+    runs.add(lines.filter("doc_id BETWEEN 100 AND 399"))
+    spark.conf.set(line_dedup.SORTED_BUCKETS, "true")
+    plan = runs.merged(lines.filter("doc_id < 100"))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset(line_dedup.SORTED_BUCKETS)
+    assert plan.count("SortMergeJoin") == 2 and plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    runs.add(lines.filter("doc_id < 100"))
+    assert [len(level) for level in runs.levels] == [0, 1]
+    first_seen = lines.groupBy("high", "low").agg(F.count("*"), F.max("doc_id"))
+    assert rows(runs.rows(), "*") == rows(first_seen, "*")
+    runs.close()
+
+
 def test_benchmark_passages_are_found_as_they_are_and_nearby(spark):
     items = [(1, prose(1, 30)), (2, "four short words only"), (3, None), (4, "..."), (10, prose(1, 30))]
     docs = ODD + [(1, prose(7, 20) + " " + prose(1, 30).upper() + "!"), (2, "Four, short; words\nonly"), (3, prose(1, 9))]
