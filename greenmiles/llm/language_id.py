@@ -43,13 +43,19 @@ def sample_languages(labelled: DataFrame, docs_per_language: int = 400,
 
     The content comes from the distinct lines of at most ``docs_per_language``
     texts of each language, taken in the order of a hash of doc_id; long lines
-    are cut into pieces, so that one text can't fill it. Row counts cover all rows. Rows without a language or text teach nothing.
+    are cut into pieces, so that one text can't fill it. Row counts cover all
+    rows. Rows without a language, text or doc_id teach nothing.
     """
     labelled = labelled.filter("lang is not null and text is not null")
-    counts = dict(labelled.groupBy("lang").count().collect())
+    sizes = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("doc_id")).collect()
+    counts = {lang: rows for lang, rows, _ in sizes}
+    # only ids with small hashes are ranked: about four times as many as needed, however many there are
+    shares = labelled.sparkSession.createDataFrame(
+        [(lang, 4 * docs_per_language / max(1, ids)) for lang, _, ids in sizes], "lang string, share double")
+    few = (labelled.select("lang", "doc_id").join(F.broadcast(shares), "lang")
+           .filter(F.xxhash64("doc_id") / 2.0 ** 64 + 0.5 <= F.col("share")).select("lang", "doc_id").distinct())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("lang", "doc_id").withColumn("n", F.row_number().over(order)).filter(
-        F.col("n") <= docs_per_language)
+    chosen = few.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= docs_per_language)
     lines = (labelled.join(F.broadcast(chosen.drop("n")), ["lang", "doc_id"], "left_semi")
              .select("lang", F.explode(F.regexp_extract_all("text", F.lit(f"[^\n]{{1,{PIECE_CHARS}}}"), F.lit(0))).alias("line"))
              .distinct()
@@ -72,8 +78,9 @@ class Languages:
             6, min_match=4, write_content_size=False, write_checksum=False, write_dict_id=False)
         self.compressors = []
         for name, _, content in sorted(languages, key=lambda x: (-x[1], x[0])):
-            # eight bytes are the least that a dictionary may have
-            content = zstandard.ZstdCompressionDict(content[:-TAIL_BYTES] + b" " * 8,
+            # the tail is held back unless the sample is too small for that; a dictionary has eight bytes at least
+            own = content[:-TAIL_BYTES] if len(content) >= 4 * TAIL_BYTES else content
+            content = zstandard.ZstdCompressionDict(own + b" " * 8,
                                                     dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             content.precompute_compress(compression_params=settings)
             compress = zstandard.ZstdCompressor(compression_params=settings, dict_data=content).compress
@@ -103,7 +110,9 @@ def language(text: Column | str, languages: list[tuple[str, int, bytes]]) -> Col
     """Struct of ``lang``, a language of :func:`sample_languages` or ``und``, and ``score``.
 
     The score is the relative margin to the second-best language. Texts that
-    are null or have no letter are ``und`` with score 0.
+    are null or have no letter are ``und`` with score 0. Texts of up to 256
+    bytes are too short to compress alone; they count by what they add to a
+    short sample of each language.
     """
     languages = tuple(languages)
 

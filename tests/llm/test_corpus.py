@@ -150,6 +150,14 @@ def test_languages_are_told_apart(spark):
     assert {tuple(r) for r in odd.select("lang_pred", "score", "accepted").collect()} == {("und", 0.0, False)}
 
 
+def test_a_language_with_a_tiny_sample_is_recognised():
+    # made-up words of two languages; the first sample is shorter than what larger ones hold back
+    small, large = "korvu melathi sunedra pilokat " * 4, " ".join(f"wend{k} harst" for k in range(60))
+    languages = language_id.Languages((("a", 1, language_id.letters(small)), ("b", 9, language_id.letters(large))))
+    assert languages.predict("sunedra korvu pilokat melathi korvu sunedra " * 8)[0] == "a"
+    assert languages.predict("melathi sunedra")[0] == "a" and languages.predict("harst wend harst")[0] == "b"
+
+
 def test_languages_of_long_or_short_lines_are_learned(spark):
     words = {"en": "the of and to in that was with for this", "de": "der die und nicht mit sich auf ist eine werden",
              "fr": "les des est dans pour que une sur pas avec"}
