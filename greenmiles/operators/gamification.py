@@ -5,34 +5,26 @@ Trips must be decoded (``co2_g`` whole grams, ``trip_date`` UTC day).
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.badges import badge_for_grams, badge_progress_cols
 from ..functions.numeric import grams_to_kg
 from ..functions.rules import ACTIVE_MODES, BADGE_TIERS, SHIELD_EVERY_DAYS, STREAK_BONUS_MIN
-from .ordering import running_sums_within
+from .ordering import fold_in_order, running_sums_within, together
 
-STREAK_SCHEMA = ("commuter_id string, trip_day date, streak int, shields int, shield_used boolean, "
-                 "shield_awarded boolean")
-
-
-def _streak_fold(batches):
+def _streak_fold():
     """Ordered fold over (commuter, day) rows; opening state rides on each row."""
-    current = None
-    prev = streak = shields = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        out = {k: [] for k in ("streak", "shields", "shield_used", "shield_awarded")}
-        cols = zip(pdf["commuter_id"].tolist(), pdf["trip_day"].tolist(), pdf["open_day"].tolist(),
-                   pdf["open_streak"].tolist(), pdf["open_shields"].tolist())
-        for cid, day, open_day, open_streak, open_shields in cols:
+    current = prev = streak = shields = None
+
+    def step(batch):
+        nonlocal current, prev, streak, shields
+        out = []
+        columns = (batch.column(c).to_pylist() for c in ("commuter_id", "trip_day", "open_day", "open_streak", "open_shields"))
+        for cid, day, open_day, open_streak, open_shields in zip(*columns):
             if cid != current:
-                current = cid
-                prev = open_day if open_day is not None and not pd.isna(open_day) else None
-                streak, shields = int(open_streak), int(open_shields)
+                current, prev, streak, shields = cid, open_day, open_streak, open_shields
             used = False
             if prev is None:
                 new = 1
@@ -49,14 +41,10 @@ def _streak_fold(batches):
             awarded = new > streak and new % SHIELD_EVERY_DAYS == 0
             shields = shields - (1 if used else 0) + (1 if awarded else 0)
             streak, prev = new, day
-            out["streak"].append(streak)
-            out["shields"].append(shields)
-            out["shield_used"].append(used)
-            out["shield_awarded"].append(awarded)
-        yield pd.DataFrame({"commuter_id": pdf["commuter_id"].values, "trip_day": pdf["trip_day"].values,
-                            "streak": pd.array(out["streak"], dtype="int32"),
-                            "shields": pd.array(out["shields"], dtype="int32"),
-                            "shield_used": out["shield_used"], "shield_awarded": out["shield_awarded"]})
+            out.append((streak, shields, used, awarded))
+        types = (pa.int32(), pa.int32(), pa.bool_(), pa.bool_())
+        return [pa.array([row[i] for row in out], t) for i, t in enumerate(types)]
+    return step
 
 
 def streak_fold(days: DataFrame, opening: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
@@ -67,18 +55,18 @@ def streak_fold(days: DataFrame, opening: DataFrame | None = None, partitions: i
     earlier day, streak 0 and no shields. A day equal to the opening day
     keeps the streak; an earlier one (a late trip) resets it to 1. Rows are
     hash-partitioned by commuter and sorted by day inside each partition,
-    so the fold streams and keeps one commuter's state at a time.
+    so the fold streams and keeps one commuter's state at a time. Other
+    columns of ``days`` and ``opening`` are kept.
     """
+    rows = together(days, ["commuter_id"], partitions)
     if opening is None:
-        rows = days.select("commuter_id", "trip_day", F.lit(None).cast("date").alias("open_day"),
-                           F.lit(0).alias("open_streak"), F.lit(0).alias("open_shields"))
+        rows = rows.withColumns({"open_day": F.lit(None).cast("date"), "open_streak": F.lit(0), "open_shields": F.lit(0)})
     else:
-        rows = days.join(opening, "commuter_id", "left").select(
-            "commuter_id", "trip_day", "open_day", F.coalesce("open_streak", F.lit(0)).alias("open_streak"),
-            F.coalesce("open_shields", F.lit(0)).alias("open_shields"))
-    n = partitions or int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartition(n, "commuter_id").sortWithinPartitions("commuter_id", "trip_day")
-    return ordered.mapInPandas(_streak_fold, STREAK_SCHEMA)
+        rows = rows.join(opening, "commuter_id", "left").withColumns(
+            {c: F.coalesce(c, F.lit(0)) for c in ("open_streak", "open_shields")})
+    return fold_in_order(rows.sortWithinPartitions("commuter_id", "trip_day"), _streak_fold,
+                         "streak int, shields int, shield_used boolean, shield_awarded boolean",
+                         drop=("open_day", "open_streak", "open_shields"))
 
 
 def compute_streaks(trips: DataFrame) -> DataFrame:

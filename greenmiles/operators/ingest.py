@@ -17,16 +17,19 @@ from ..functions.badges import badge_for_grams
 from ..functions.carbon import factor_of, saving_grams
 from ..functions.dates import leading_date
 from ..functions.numeric import grams_to_kg, kg_to_grams, scaled_round_half_up
-from ..functions.rules import TRIP_QUOTA_HOURS, TRIP_QUOTA_LIMIT
+from ..functions.rules import STREAK_BONUS_MIN, TRIP_QUOTA_HOURS, TRIP_QUOTA_LIMIT
 from ..session import cut_lineage
 from ..sources.tables import distinct_requests
 from .gamification import points_for, streak_fold
 from .ordering import running_sums_within
 from .trips import (
-    _leg_grams, duplicate_fold, flag_over_quota, ledger_id_for, request_modes, shape_reason, trip_id_for,
+    _leg_grams, duplicate_fold, ledger_id_for, quota_windows, request_modes, shape_reason, trip_id_for,
     tx_hash_for, HASHED,
 )
 
+REQUEST_COLUMNS = ["seq", "ts", "commuter_id", "channel", "mode", "distance_km", "legs", "city", "has_photo_proof",
+                   "photo_media_id"]
+
 RESULT_COLUMNS = [
     "seq", "ts", "commuter_id", "channel", "accepted", "reject_reason", "trip_id", "mode", "distance_km",
     "co2_g", "co2_saved_kg", "points_earned", "streak", "shields", "shield_used", "shield_awarded", "trip_number",
@@ -53,7 +56,7 @@ def _trip_shape(legs: Column, mode: Column, km: Column) -> dict[str, Column]:
 
 
 def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
-    """Per commuter: active flag, home city, totals in grams, streak state and stored badge.
+    """Per commuter: totals in grams, points, streak state and stored badge.
 
     The last trip day falls back to the newest stored trip when the
     snapshot has none; only those commuters' history is aggregated.
@@ -62,8 +65,7 @@ def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
     newest = stored_trips.join(missing, "commuter_id", "left_semi").groupBy("commuter_id").agg(
         F.max("created_at").alias("_newest"))
     c = commuters.select(
-        F.col("id").alias("commuter_id"), F.coalesce("is_active", F.lit(True)).alias("active"),
-        F.col("city").alias("home_city"),
+        F.col("id").alias("commuter_id"),
         F.coalesce(kg_to_grams(F.col("total_co2_saved_kg")), F.lit(0)).alias("open_g"),
         F.coalesce("total_points", F.lit(0)).cast("bigint").alias("open_points"),
         F.coalesce("current_streak", F.lit(0)).alias("open_streak"),
@@ -74,6 +76,83 @@ def _opening_state(commuters: DataFrame, stored_trips: DataFrame) -> DataFrame:
     return c.withColumn("open_day", F.coalesce("_last", F.to_date("_newest"))).drop("_last", "_newest")
 
 
+def admit_requests(requests: DataFrame, commuters: DataFrame, stored_trips: DataFrame,
+                   quota_limit: int = TRIP_QUOTA_LIMIT, quota_hours: int = TRIP_QUOTA_HOURS,
+                   quota_opening: DataFrame | None = None, quota_flags: DataFrame | None = None) -> DataFrame:
+    """All requests, one row per distinct seq, with ``reject_reason`` (null when admitted), city and quota window.
+
+    Parameters are those of :func:`ingest_trips`. The rows are checkpointed,
+    as several results are drawn from them. They are shuffled twice, by
+    commuter and by commuter and day; everything found out about a request
+    on the way stays with its row.
+    """
+    people = commuters.select(F.col("id").alias("commuter_id"), F.coalesce("is_active", F.lit(True)).alias("active"),
+                              F.col("city").alias("home_city"))
+    received = requests.select(*REQUEST_COLUMNS)
+    if quota_flags is None:
+        known = people if quota_opening is None else people.join(quota_opening, "commuter_id", "full")
+        r = quota_windows(received, quota_hours, known).withColumn("over_quota", F.col("window_rank") > quota_limit)
+    else:
+        flags = quota_flags.select("seq", "window_start", "window_rank", "over_quota")
+        r = distinct_requests(received).join(flags, "seq", "left").join(people, "commuter_id", "left")
+    reason = (F.when(F.coalesce("over_quota", F.lit(False)), F.lit("over_quota"))
+              .when(F.col("active").isNull() | ~F.col("active"), F.lit("inactive_or_unknown"))
+              .otherwise(shape_reason(F.col("legs"), F.col("mode"), F.col("distance_km"))))
+    r = r.withColumn("reject_reason", reason).withColumns({
+        "trip_day": F.to_date("ts"),
+        "city": F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("home_city")).otherwise(F.col("city")),
+        "modes": F.when(F.col("reject_reason").isNull(), request_modes(F.col("legs"), F.col("mode"))),
+    }).drop("over_quota", "active", "home_city")
+    return cut_lineage(duplicate_fold(r, stored_trips).withColumn(
+        "reject_reason", F.coalesce("reject_reason", F.when(F.col("duplicate"), F.lit("duplicate")))).drop("duplicate"))
+
+
+def score_requests(admitted: DataFrame, commuters: DataFrame, stored_trips: DataFrame, id_namespace: int = 0) -> DataFrame:
+    """The result of :func:`ingest_trips` for requests that went through :func:`admit_requests`.
+
+    All that a trip needs to know of other days is kept in one row per
+    commuter and day: the streak, and the totals when the day began.
+    """
+    day = ["commuter_id", "trip_day"]
+    shape = _trip_shape(F.col("legs"), F.col("mode"), F.col("distance_km"))
+    photo = (F.col("channel") == "chat") & F.coalesce("has_photo_proof", F.lit(False))
+    trips = admitted.where(F.col("reject_reason").isNull())
+    points = lambda streak: points_for(F.col("g"), F.col("m"), F.lit(streak), F.col("photo"))
+    days = trips.select(*day, shape["co2_g"].alias("g"), shape["mode"].alias("m"), photo.alias("photo")).groupBy(*day).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("g").alias("g"), F.sum(points(0)).alias("p"),
+        F.sum(points(STREAK_BONUS_MIN)).alias("p_bonus"))
+    days = streak_fold(days, _opening_state(commuters, stored_trips)).withColumn(
+        "p", F.when(F.col("streak") >= STREAK_BONUS_MIN, F.col("p_bonus")).otherwise(F.col("p")))
+    days = running_sums_within(days, ["commuter_id"], [F.col("trip_day")],
+                               {"_n": F.col("n"), "_g": F.col("g"), "_p": F.col("p")})
+    days = days.select(
+        *day, "streak", "shields", "shield_used", "shield_awarded", (F.col("_n") - F.col("n")).alias("n_before"),
+        (F.col("open_g") + F.col("_g") - F.col("g")).alias("g_before"),
+        (F.col("open_points") + F.col("_p") - F.col("p")).alias("p_before"),
+        F.when(F.col("_n") == F.col("n"), F.col("open_badge")).alias("open_badge"))
+    acc = trips.join(days, day).withColumn("co2_g", shape["co2_g"]).withColumn(
+        "points_earned", points_for(F.col("co2_g"), shape["mode"], F.col("streak"), photo))
+    run = running_sums_within(acc, day, [F.col("ts"), F.col("seq")],
+                              {"_n": F.lit(1), "_g": F.col("co2_g"), "_p": F.col("points_earned")})
+    is_first = F.col("_n") == 1
+    total_g = F.col("g_before") + F.col("_g")
+    trip_number = F.col("n_before") + F.col("_n")
+    badge = badge_for_grams(total_g)
+    prev_badge = F.when(trip_number == 1, F.col("open_badge")).otherwise(badge_for_grams(total_g - F.col("co2_g")))
+    key = F.col("seq").bitwiseXOR(F.lit(id_namespace))
+    same = ["seq", "ts", "commuter_id", "channel", "reject_reason", "city", "has_photo_proof", "photo_media_id"]
+    done = run.select(
+        *same, F.lit(True).alias("accepted"), "streak", "shields", (F.col("shield_used") & is_first).alias("shield_used"),
+        (F.col("shield_awarded") & is_first).alias("shield_awarded"), trip_number.alias("trip_number"),
+        shape["mode"].alias("mode"), shape["distance_km"].alias("distance_km"), "co2_g",
+        grams_to_kg(F.col("co2_g")).alias("co2_saved_kg"), "points_earned", shape["trip_legs"].alias("trip_legs"),
+        grams_to_kg(total_g).alias("total_co2_saved_kg"), (F.col("p_before") + F.col("_p")).alias("total_points"),
+        badge.alias("badge"), (badge != prev_badge).alias("badge_awarded"), trip_id_for(key).alias("trip_id"),
+        ledger_id_for(key).alias("ledger_id"), tx_hash_for(HASHED).alias("tx_hash"))
+    rejected = admitted.where(F.col("reject_reason").isNotNull()).select(*same, F.lit(False).alias("accepted"))
+    return done.unionByName(rejected, allowMissingColumns=True).select(*RESULT_COLUMNS)
+
+
 def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFrame,
                  quota_limit: int = TRIP_QUOTA_LIMIT, quota_hours: int = TRIP_QUOTA_HOURS,
                  quota_opening: DataFrame | None = None, id_namespace: int = 0,
@@ -82,10 +161,7 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
 
     ``trip_number`` is the trip's position among the commuter's accepted
     trips of this batch; all other fields continue from the opening state.
-
-    The admitted requests, the duplicate flags and the result are
-    checkpointed: each is read several times (the result by trips, ledger,
-    points and snapshot) and must be the same each time.
+    Jobs that read the result several times should store it first.
 
     ``commuters`` is the decoded snapshot, ``stored_trips`` the raw stored
     trips (for the day's modes and the last-trip fallback),
@@ -94,54 +170,8 @@ def ingest_trips(requests: DataFrame, commuters: DataFrame, stored_trips: DataFr
     ``id_namespace`` separates the ids of requests whose seq comes from
     another source (chat messages).
     """
-    reqs = distinct_requests(requests)
-    if quota_flags is None:
-        quota_flags = flag_over_quota(reqs, quota_limit, quota_hours, quota_opening, distinct=True)
-    quota = quota_flags.select("seq", "over_quota")
-    state = _opening_state(commuters, stored_trips)
-    r = reqs.withColumn("tx_hash", tx_hash_for(HASHED)).join(quota, "seq", "left").join(state, "commuter_id", "left")
-    shape = _trip_shape(F.col("legs"), F.col("mode"), F.col("distance_km"))
-    first_reason = (F.when(F.coalesce("over_quota", F.lit(False)), F.lit("over_quota"))
-                    .when(F.col("active").isNull() | ~F.col("active"), F.lit("inactive_or_unknown"))
-                    .otherwise(shape_reason(F.col("legs"), F.col("mode"), F.col("distance_km"))))
-    r = cut_lineage(r.withColumn("_reason", first_reason).withColumn("trip_day", F.to_date("ts")).withColumn(
-        "city", F.when(F.col("city").isNull() | (F.col("city") == ""), F.col("home_city")).otherwise(F.col("city"))))
-    cand = r.where(F.col("_reason").isNull()).select(
-        "commuter_id", "trip_day", "ts", "seq", "channel", request_modes(F.col("legs"), F.col("mode")).alias("modes"))
-    touched = cand.select("commuter_id", F.col("trip_day").alias("_day")).distinct()
-    same_days = stored_trips.join(touched, (stored_trips["commuter_id"] == touched["commuter_id"])
-                                  & (F.to_date(stored_trips["created_at"]) == touched["_day"]), "left_semi")
-    dups = cut_lineage(duplicate_fold(cand, same_days).select("seq", "duplicate"))
-    r = r.join(dups, "seq", "left").withColumn(
-        "reject_reason", F.coalesce(F.col("_reason"), F.when(F.col("duplicate"), F.lit("duplicate"))))
-    r = r.withColumn("accepted", F.col("reject_reason").isNull())
-    acc = r.where("accepted").withColumns(shape)
-    days = acc.select("commuter_id", "trip_day").distinct()
-    streaks = streak_fold(days, state.select("commuter_id", "open_day", "open_streak", "open_shields"))
-    first_of_day = acc.groupBy("commuter_id", "trip_day").agg(F.min(F.struct("ts", "seq"))["seq"].alias("_first"))
-    acc = acc.join(streaks, ["commuter_id", "trip_day"]).join(first_of_day, ["commuter_id", "trip_day"])
-    is_first = F.col("seq") == F.col("_first")
-    photo = (F.col("channel") == "chat") & F.coalesce("has_photo_proof", F.lit(False))
-    acc = acc.withColumn("points_earned", points_for(F.col("co2_g"), F.col("mode"), F.col("streak"), photo)) \
-        .withColumn("shield_used", F.col("shield_used") & is_first) \
-        .withColumn("shield_awarded", F.col("shield_awarded") & is_first)
-    run = running_sums_within(acc, ["commuter_id"], [F.col("ts").asc(), F.col("seq").asc()],
-                              {"trip_number": F.lit(1), "_run_g": F.col("co2_g"), "_run_p": F.col("points_earned")},
-                              bucket=F.col("trip_day"))
-    total_g = F.col("open_g") + F.col("_run_g")
-    before_g = total_g - F.col("co2_g")
-    badge = badge_for_grams(total_g)
-    prev_badge = F.when(F.col("trip_number") == 1, F.col("open_badge")).otherwise(badge_for_grams(before_g))
-    done = run.select(
-        "seq", "streak", "shields", "shield_used", "shield_awarded", "trip_number", "mode", "distance_km", "co2_g",
-        "points_earned", "trip_legs",
-        grams_to_kg(total_g).alias("total_co2_saved_kg"), (F.col("open_points") + F.col("_run_p")).alias("total_points"),
-        badge.alias("badge"), (badge != prev_badge).alias("badge_awarded"),
-        trip_id_for(F.col("seq").bitwiseXOR(F.lit(id_namespace))).alias("trip_id"),
-        ledger_id_for(F.col("seq").bitwiseXOR(F.lit(id_namespace))).alias("ledger_id"), "tx_hash")
-    out = r.select("seq", "ts", "commuter_id", "channel", "accepted", "reject_reason", "city",
-                   "has_photo_proof", "photo_media_id").join(done, "seq", "left")
-    return cut_lineage(out.withColumn("co2_saved_kg", grams_to_kg(F.col("co2_g"))).select(*RESULT_COLUMNS))
+    admitted = admit_requests(requests, commuters, stored_trips, quota_limit, quota_hours, quota_opening, quota_flags)
+    return score_requests(admitted, commuters, stored_trips, id_namespace)
 
 
 def accepted_trips(result: DataFrame) -> DataFrame:

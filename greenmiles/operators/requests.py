@@ -76,7 +76,7 @@ def process_requests(signups: DataFrame, updates: DataFrame, trips: DataFrame, w
         return rows.where(~early).drop("begins"), rows.where(early).drop("begins")
 
     (updates, early_updates), (trips, early_trips), (wallet, early_wallet) = map(from_signup, (updates, trips, wallet))
-    windows = cut_lineage(T.flag_over_quota(trips, opening=quota_opening, distinct=True))
+    windows = cut_lineage(T.flag_over_quota(trips, opening=quota_opening))
     result = I.ingest_trips(trips, decode_commuters(people), stored_trips, quota_flags=windows)
     opening = people.select(F.col("id").alias("commuter_id"), F.coalesce("total_points", F.lit(0)).alias("opening"))
     earned = result.where("accepted").join(opening, "commuter_id").select(
