@@ -71,13 +71,14 @@ def process_requests(signups: DataFrame, updates: DataFrame, trips: DataFrame, w
 
     def from_signup(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Requests that may count, and those from before their commuter's sign-up."""
-        rows = distinct_requests(rows).join(begins, "commuter_id", "left")
         early = F.coalesce(F.col("ts") < F.col("begins"), F.lit(False))
-        return rows.where(~early).drop("begins"), rows.where(early).drop("begins")
+        rows = cut_lineage(rows.join(begins, "commuter_id", "left").withColumn("early", early).drop("begins"))
+        return tuple(distinct_requests(rows.where(F.col("early") == late).drop("early")) for late in (False, True))
 
     (updates, early_updates), (trips, early_trips), (wallet, early_wallet) = map(from_signup, (updates, trips, wallet))
-    windows = cut_lineage(T.flag_over_quota(trips, opening=quota_opening))
-    result = I.ingest_trips(trips, decode_commuters(people), stored_trips, quota_flags=windows)
+    state = decode_commuters(people)
+    admitted = I.admit_requests(trips, state, stored_trips, quota_opening=quota_opening)
+    result = cut_lineage(I.score_requests(admitted, state, stored_trips))
     opening = people.select(F.col("id").alias("commuter_id"), F.coalesce("total_points", F.lit(0)).alias("opening"))
     earned = result.where("accepted").join(opening, "commuter_id").select(
         "commuter_id", "ts", (F.col("total_points") - F.col("opening")).alias("points"))
@@ -102,4 +103,4 @@ def process_requests(signups: DataFrame, updates: DataFrame, trips: DataFrame, w
     events = events.join(opening, "commuter_id", "left").select(
         "kind", "seq", "ts", "commuter_id", "accepted", "reason", "points", (F.col("opening") + F.col("_run")).alias("balance"))
     return Outcome(events, onboarded, result, settled, _next_commuters(people, result, settings, settled),
-                   T.next_quota_state(windows, quota_opening))
+                   T.next_quota_state(admitted, quota_opening))
