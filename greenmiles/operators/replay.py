@@ -16,16 +16,17 @@ from .ingest import last_trip, move_snapshot
 def day_states(result: DataFrame, quota_flags: DataFrame) -> DataFrame:
     """State of each commuter at the end of each UTC day with requests.
 
-    ``result`` is an ingest result and ``quota_flags`` the quota windows behind
-    it. Returns ``commuter_id``, ``day``, ``newest`` (time of the day's last
+    ``result`` is an ingest result and ``quota_flags`` the quota windows of
+    its requests. Returns ``commuter_id``, ``day``, ``newest`` (time of the day's last
     request), ``trip`` (totals, streak, shields and badge after the day's last
     accepted trip, null without one) and ``quota`` (the window open after the
     day's last API request, null without one).
     """
-    windows = quota_flags.select("seq", F.struct("window_start", "window_rank").alias("window"))
-    return result.join(windows, "seq", "left").groupBy("commuter_id", F.to_date("ts").alias("day")).agg(
-        F.max("ts").alias("newest"), last_trip().alias("trip"),
-        F.max_by("window", F.when(F.col("window").isNotNull(), F.struct("ts", "seq"))).alias("quota"))
+    day = ["commuter_id", F.to_date("ts").alias("day")]
+    windows = quota_flags.where(F.col("window_start").isNotNull()).groupBy(*day).agg(
+        F.max_by(F.struct("window_start", "window_rank"), F.struct("ts", "seq")).alias("quota"))
+    return result.groupBy(*day).agg(F.max("ts").alias("newest"), last_trip().alias("trip")).join(
+        windows, ["commuter_id", "day"], "left")
 
 
 def replay_days(arrived: DataFrame, states: DataFrame) -> DataFrame:
